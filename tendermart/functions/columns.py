@@ -7,15 +7,21 @@ does not offer; it runs as an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tendermart.model import AMOUNT_TYPE
 
+# Python helpers of this module run inside executor tasks; ship them with
+# the task so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # White space as Python's str.strip() sees it: Unicode white space plus the
 # four information separators U+001C..U+001F.
 _WS = r"[\s\x1c-\x1f\x85]"

@@ -27,6 +27,14 @@ def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> D
     return F.broadcast(df) if n <= limit_rows else df
 
 
+def ord_key(a, b=None, c=None):
+    """Source order of a candidate within its run, as a sortable struct:
+    landing position for files, (fetch time, page, row) for listings."""
+    z = F.lit(0).cast("long")
+    return F.struct(a.cast("long").alias("a"), (b if b is not None else z).cast("long").alias("b"),
+                    (c if c is not None else z).cast("long").alias("c"))
+
+
 @dataclass
 class Canonical:
     processes: DataFrame
@@ -40,16 +48,28 @@ class Canonical:
             for f in fields(self)
         })
 
+    def tagged(self, source_key: str, country_code: str, source_system: str) -> "Canonical":
+        """Stamp the source on child frames (headers already carry it)."""
+        lit = [F.lit(source_key).alias("source_key"), F.lit(country_code).alias("country_code"),
+               F.lit(source_system).alias("source_system")]
+        return Canonical(
+            processes=self.processes,
+            items=self.items.select("*", *lit),
+            awards=self.awards.select("*", *lit),
+            buyers=self.buyers.select("*", *lit),
+        )
+
     def award_suppliers(self) -> DataFrame:
         """One row per (award, supplier) in order."""
         return self.awards.select(
-            "cand_id", "process_id", "award_id", "award_pos",
-            F.posexplode("suppliers").alias("supplier_pos", "s"),
-        ).select("cand_id", "process_id", "award_id", "award_pos", "supplier_pos", "s.*")
+            "cand_id", "period", "_cord", "source_key", "country_code", "source_system", "process_id", "award_id",
+            "award_pos", F.posexplode("suppliers").alias("supplier_pos", "s"),
+        ).select("cand_id", "period", "_cord", "source_key", "country_code", "source_system", "process_id",
+                 "award_id", "award_pos", "supplier_pos", "s.*")
 
     def award_items(self) -> DataFrame:
         return self.awards.select(
-            "cand_id", "process_id", "award_id", F.explode("item_ids").alias("item_id")
+            "cand_id", "period", "_cord", "process_id", "award_id", "award_pos", F.explode("item_ids").alias("item_id")
         ).where(F.col("item_id").isNotNull())
 
 

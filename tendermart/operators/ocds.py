@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tendermart.functions.classify import ocds_status, ocds_supplier_type, party_tax_id
 from tendermart.functions.columns import child_prefix, parse_iso_time, stable_id, variant_amount
-from tendermart.operators.common import Canonical
+from tendermart.operators.common import Canonical, ord_key
 
 
 @dataclass(frozen=True)
@@ -139,7 +139,7 @@ def normalise_releases(parsed: DataFrame, src: ReleaseSource = ReleaseSource())
         cc.alias("country_code"),
         F.lit(src.source_system).alias("source_system"),
         F.col("period"),
-        F.col("row_pos").alias("_ord"),
+        ord_key(F.col("row_pos")).alias("_ord"),
         F.col("cand_id"),
         F.col("process_id"),
         rid.alias("source_record_id"),
@@ -179,10 +179,10 @@ def normalise_releases(parsed: DataFrame, src: ReleaseSource = ReleaseSource())
         F.flatten(F.transform(awards_in, lambda a, j: tagged(a["items"], 1, j))),
         F.flatten(F.transform(contracts_in, lambda a, j: tagged(a["items"], 2, j))),
     )
-    item_rows = base.select("cand_id", "process_id", "record_id", F.posexplode(all_items).alias("seq", "e"))
+    item_rows = base.select("cand_id", "period", "row_pos", "process_id", "record_id", F.posexplode(all_items).alias("seq", "e"))
     x = F.col("e.x")
     item_rows = item_rows.select(
-        "cand_id", "process_id", "seq",
+        "cand_id", "period", F.col("row_pos").alias("_cord"), "process_id", "seq",
         stable_id(item_prefix, cc, rid, F.coalesce(_nz(x["id"]), _nz(x["description"]),
                                                    F.col("e.pos").cast("string"))).alias("item_id"),
         x["id"].alias("source_item_id"),
@@ -195,7 +195,7 @@ def normalise_releases(parsed: DataFrame, src: ReleaseSource = ReleaseSource())
     from pyspark.sql.window import Window
     w = Window.partitionBy("cand_id", "item_id").orderBy("seq")
     items = item_rows.withColumn("_n", F.row_number().over(w)).where("_n = 1").select(
-        "cand_id", "process_id", F.col("seq").alias("item_pos"), "item_id", "source_item_id",
+        "cand_id", "period", "_cord", "process_id", F.col("seq").alias("item_pos"), "item_id", "source_item_id",
         F.lit(None).cast("string").alias("line_number"), "item_description", "category_source",
         F.lit(None).cast("string").alias("category_normalised"),
     )
@@ -212,7 +212,7 @@ def normalise_releases(parsed: DataFrame, src: ReleaseSource = ReleaseSource())
         award_ref=ct["awardID"],
         suppliers=F.transform(_arr(ct["suppliers"]), lambda s: _supplier(s, parties))))
     arows = base.select(
-        "cand_id", "process_id", "record_id", "_award_ids",
+        "cand_id", "period", F.col("row_pos").alias("_cord"), "process_id", "record_id", "_award_ids",
         parse_iso_time(pub_text).alias("publication_date"),
         sup_lists.alias("_sups"), item_lists.alias("_its"), contract_sups.alias("_csups"),
         F.posexplode("_section").alias("award_pos", "a"),
@@ -233,7 +233,7 @@ def normalise_releases(parsed: DataFrame, src: ReleaseSource = ReleaseSource())
         "_sup_keys", F.transform("_all_sups", lambda s: F.struct(
             s["supplier_id_source"], s["supplier_tax_id"], s["supplier_name"])))
     awards = arows.select(
-        "cand_id", "process_id", F.col("award_pos").cast("long").alias("award_pos"), "award_id",
+        "cand_id", "period", "_cord", "process_id", F.col("award_pos").cast("long").alias("award_pos"), "award_id",
         "source_award_id",
         parse_iso_time(F.coalesce(_nz(a["date"]), _nz(a["dateSigned"]))).alias("award_date"),
         variant_amount(a["value"]["amount"]).alias("awarded_amount"),
@@ -243,8 +243,10 @@ def normalise_releases(parsed: DataFrame, src: ReleaseSource = ReleaseSource())
         F.filter("_all_sups", lambda s, i: F.array_position(F.col("_sup_keys"), F.struct(
             s["supplier_id_source"], s["supplier_tax_id"], s["supplier_name"])) == i + 1).alias("suppliers"),
     )
-    buyers_df = base.select("cand_id", "process_id", F.posexplode("_buyers").alias("buyer_pos", "b")).select(
-        "cand_id", "process_id", "buyer_pos", F.col("b.name").alias("buyer_name"),
+    buyers_df = base.select("cand_id", "period", F.col("row_pos").alias("_cord"), "process_id",
+                            F.posexplode("_buyers").alias("buyer_pos", "b")).select(
+        "cand_id", "period", "_cord", "process_id", "buyer_pos", F.col("b.name").alias("buyer_name"),
         F.col("b.id").alias("buyer_id_source"), F.col("b.tax_id").alias("buyer_tax_id"),
     )
-    return Canonical(processes=processes, items=items, awards=awards, buyers=buyers_df)
+    return Canonical(processes=processes, items=items, awards=awards, buyers=buyers_df).tagged(
+        src.source_key, src.country_code, src.source_system)

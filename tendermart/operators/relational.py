@@ -31,7 +31,7 @@ from tendermart.functions.columns import (
     stable_id,
 )
 from tendermart.model import LOCAL_CURRENCY
-from tendermart.operators.common import Canonical, bounded_broadcast
+from tendermart.operators.common import Canonical, bounded_broadcast, ord_key
 
 
 @dataclass(frozen=True)
@@ -137,18 +137,14 @@ def award_amount_currency(lines: DataFrame) -> DataFrame:
 # --- canonical records -------------------------------------------------------------
 
 
-def normalise_relational(
+def prepare_lines(
     tables: dict[str, DataFrame],
     src: RelationalSource = RelationalSource(),
     per_period: bool = True,
     lookups: dict[str, DataFrame] | None = None,
-) -> Canonical:
-    """Relational datasets to canonical candidates.
-
-    With `per_period` each package month is its own load run, so a process
-    key seen in two months yields one candidate per month (the later one
-    wins in the mart). Without it, all lines form one batch.
-    """
+) -> DataFrame:
+    """Keyed award lines with their lookups, amount, currency, parsed times
+    and stable ids: everything per line that the canonical frames need."""
     lines = enrich_lines(tables, lookups).where(F.col("nro_sicop").isNotNull())
     lines = award_amount_currency(lines)
     run = F.col("period") if per_period else F.lit("*")
@@ -156,7 +152,7 @@ def normalise_relational(
     key = F.col("nro_sicop")
     item_prefix = child_prefix(src.id_prefix, "ITEM")
     award_prefix = child_prefix(src.id_prefix, "AWARD")
-    lines = (
+    return (
         lines.withColumn("process_id", stable_id(src.id_prefix, F.lit(src.country_code), key))
         .withColumn("item_id", stable_id(item_prefix, F.lit(src.country_code), key, "linea", "prod_id"))
         .withColumn("award_id", stable_id(award_prefix, F.lit(src.country_code), key, "linea", "prod_id",
@@ -164,6 +160,24 @@ def normalise_relational(
         .withColumn("rev_ts", parse_relational_time("fecha_rev"))
         .withColumn("publication_date", parse_relational_time("n_fecha_publicacion"))
     )
+
+
+def normalise_relational(
+    tables: dict[str, DataFrame],
+    src: RelationalSource = RelationalSource(),
+    per_period: bool = True,
+    lookups: dict[str, DataFrame] | None = None,
+    lines: DataFrame | None = None,
+) -> Canonical:
+    """Relational datasets to canonical candidates.
+
+    With `per_period` each package month is its own load run, so a process
+    key seen in two months yields one candidate per month (the later one
+    wins in the mart). Without it, all lines form one batch. `lines` may be
+    given already prepared (and written) by `prepare_lines`.
+    """
+    if lines is None:
+        lines = prepare_lines(tables, src, per_period, lookups)
     group = ["nro_sicop", "run_period"]
     header_fields = [
         "row_pos", "period", "numero_procedimiento", "descr_procedimiento", "tipo_procedimiento", "cedula",
@@ -192,7 +206,7 @@ def normalise_relational(
         F.lit(src.country_code).alias("country_code"),
         F.lit(src.source_system).alias("source_system"),
         F.col("run_period").alias("period"),
-        fl("row_pos").alias("_ord"),
+        ord_key(fl("row_pos")).alias("_ord"),
         F.concat_ws("#", F.lit(src.source_key), F.col("run_period"), F.col("nro_sicop")).alias("cand_id"),
         fl("process_id").alias("process_id"),
         F.col("nro_sicop").alias("source_record_id"),
@@ -240,6 +254,8 @@ def normalise_relational(
                                F.coalesce("objeto_gasto", "n_clas_obj").alias("category")), "row_pos").alias("f"))
         .select(
             cand.alias("cand_id"),
+            F.col("run_period").alias("period"),
+            F.lit(0).cast("long").alias("_cord"),
             F.col("f.process_id").alias("process_id"),
             F.col("f.row_pos").alias("item_pos"),
             F.col("item_id"),
@@ -263,6 +279,8 @@ def normalise_relational(
     l = lambda c: F.col(f"l.{c}")
     awards = award_rows.select(
         cand.alias("cand_id"),
+        F.col("run_period").alias("period"),
+        F.lit(0).cast("long").alias("_cord"),
         l("process_id").alias("process_id"),
         l("row_pos").alias("award_pos"),
         F.col("award_id"),
@@ -282,9 +300,10 @@ def normalise_relational(
         ).alias("suppliers"),
     )
     buyers = processes.select(
-        "cand_id", "process_id", F.lit(0).alias("buyer_pos"), "buyer_name", "buyer_id_source", "buyer_tax_id",
+        "cand_id", "period", F.col("_ord.a").alias("_cord"), "process_id", F.lit(0).alias("buyer_pos"), "buyer_name", "buyer_id_source", "buyer_tax_id",
     )
-    return Canonical(processes=processes, items=items, awards=awards, buyers=buyers)
+    return Canonical(processes=processes, items=items, awards=awards, buyers=buyers).tagged(
+        src.source_key, src.country_code, src.source_system)
 
 
 def grouped_lines(tables: dict[str, DataFrame]) -> DataFrame:
