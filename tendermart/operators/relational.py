@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.classify import relational_status, relational_supplier_type
@@ -191,7 +191,9 @@ def normalise_relational(
         F.count(F.lit(1)).alias("line_count"),
         F.max("period").alias("max_period"),
     )
-    fl = lambda c: F.col(f"fl.{c}")
+    def fl(c: str) -> Column:
+        return F.col(f"fl.{c}")
+
     url = (
         F.lit(None).cast("string")
         if not src.url_template
@@ -276,7 +278,9 @@ def normalise_relational(
             "row_pos",
         ).alias("l")
     )
-    l = lambda c: F.col(f"l.{c}")
+    def l(c: str) -> Column:
+        return F.col(f"l.{c}")
+
     awards = award_rows.select(
         cand.alias("cand_id"),
         F.col("run_period").alias("period"),

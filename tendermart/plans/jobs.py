@@ -216,7 +216,9 @@ def stable_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = relational_tables(spark, base_dir)["award_lines"].where(F.col("nro_sicop").isNotNull())
     cc = F.lit(r_src["country_code"])
     pre = r_src["id_prefix"]
-    j = lambda *cs: F.array_join(F.array(*[F.col(c) for c in cs]), "|", "")
+    def j(*cs: str):
+        return F.array_join(F.array(*[F.col(c) for c in cs]), "|", "")
+
     parts = [
         lines.select(F.lit("process").alias("kind"), F.col("nro_sicop").alias("natural_key"),
                      stable_id(pre, cc, "nro_sicop").alias("stable_id")),
@@ -417,4 +419,28 @@ def parse_listing_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select("page_id", "row_index", "x.field", "x.raw_text", parse_listing_time("x.raw_text").alias("parsed"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
+
+# --- periods -----------------------------------------------------------------------------------
+
+
+def expand_periods(spark: SparkSession, base_dir: str, text: str = "201901-202412",
+                   source_key: str = "cr_awards") -> DataFrame:
+    """Months of a period expression for a catalogue source, with URLs."""
+    from tendermart.functions.periods import expand_periods as expand
+    return expand(spark, read_table(spark, base_dir, "source_catalog"), source_key, text)
+
+
+def backfill_pending_periods(spark: SparkSession, base_dir: str, source_key: str = "cr_awards",
+                             text: str = "201901-202412", force: bool = False) -> DataFrame:
+    """Months of a range for a source, marked skipped when a successful run
+    already loaded them (never for a forced backfill or a current-state
+    source)."""
+    from tendermart.functions.periods import expand_periods as expand
+    cat = read_table(spark, base_dir, "source_catalog")
+    mode = cat.where(F.col("source_key") == source_key).select("mode").first()["mode"]
+    months = expand(spark, cat, source_key, text)
+    done = read_table(spark, base_dir, "run_history").where(
+        (F.col("status") == "SUCCESS") & (F.col("source") == source_key)).select("period").distinct()
+    flagged = months.join(done.withColumn("_done", F.lit(True)), "period", "left")
+    skip = F.lit(False) if (force or mode == "current") else F.coalesce("_done", F.lit(False))
+    return flagged.select(F.lit(source_key).alias("source_key"), "period", "source_url", skip.alias("skipped"))
