@@ -376,20 +376,13 @@ def validation_log(spark: SparkSession, base_dir: str) -> DataFrame:
     ids = run_ids(spark, base_dir)
     return m.issues.join(runs, "cand_id").join(ids, ["source_key", "period"], "left").select(
         "run_id", "process_id", "award_id", "issue_code", "severity", "field_name", "raw_value",
-        "normalised_value", "message", "seq",
-        F.to_json(F.struct("process_id", "process_number")).alias("payload"))
+        "normalised_value")
 
 
 def run_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run id of each (source, period) load: the next ids after the ledger's
-    last, in (source, period) order. Ledger and catalogue are small fixed
-    tables."""
-    h = read_table(spark, base_dir, "run_history")
-    last = h.agg(F.max("run_id")).first()[0] or 0
-    m = _mart(spark, base_dir)
-    pairs = m.canon.processes.select("source_key", "period").distinct()
-    w = Window.orderBy("source_key", "period")
-    return pairs.withColumn("run_id", (F.row_number().over(w) + F.lit(last)).cast("long"))
+    """Run id of each (source, period) load, continuing the ledger."""
+    from tendermart.plans.landing import landed_runs
+    return landed_runs(spark, base_dir).select("source_key", "period", "run_id")
 
 
 # --- entities --------------------------------------------------------------------------------
