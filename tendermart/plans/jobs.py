@@ -50,6 +50,27 @@ def clean_award_lines(spark: SparkSession, base_dir: str) -> DataFrame:
         clean_text(c).alias(c) if c in present else F.lit(None).cast("string").alias(c) for c in cols])
 
 
+# Reference SQL of `clean_award_lines` (DuckDB dialect): outer white space
+# trimmed, blank as null.
+CLEAN_AWARD_LINES_SQL = r"""
+SELECT row_pos,
+       nullif(regexp_replace(nro_sicop, '^\s+|\s+$', '', 'g'), '') AS nro_sicop,
+       nullif(regexp_replace(linea, '^\s+|\s+$', '', 'g'), '') AS linea,
+       nullif(regexp_replace(prod_id, '^\s+|\s+$', '', 'g'), '') AS prod_id,
+       nullif(regexp_replace(cedula, '^\s+|\s+$', '', 'g'), '') AS cedula,
+       nullif(regexp_replace(institucion, '^\s+|\s+$', '', 'g'), '') AS institucion,
+       nullif(regexp_replace(cedula_proveedor, '^\s+|\s+$', '', 'g'), '') AS cedula_proveedor,
+       nullif(regexp_replace(nombre_proveedor, '^\s+|\s+$', '', 'g'), '') AS nombre_proveedor,
+       nullif(regexp_replace(fecha_adjud_firme, '^\s+|\s+$', '', 'g'), '') AS fecha_adjud_firme,
+       nullif(regexp_replace(monto_adju_linea_crc, '^\s+|\s+$', '', 'g'), '') AS monto_adju_linea_crc,
+       nullif(regexp_replace(monto_adju_linea, '^\s+|\s+$', '', 'g'), '') AS monto_adju_linea,
+       nullif(regexp_replace(moneda_adjudicada, '^\s+|\s+$', '', 'g'), '') AS moneda_adjudicada,
+       nullif(regexp_replace(fecha_rev, '^\s+|\s+$', '', 'g'), '') AS fecha_rev,
+       period
+FROM award_lines
+"""
+
+
 def dedupe_lookup_last(spark: SparkSession, base_dir: str) -> DataFrame:
     """Winning landing position of each key of each lookup dataset."""
     lk = rel.dedupe_lookups(relational_tables(spark, base_dir))
@@ -60,6 +81,20 @@ def dedupe_lookup_last(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+# Reference SQL of `dedupe_lookup_last` (DuckDB dialect).
+DEDUPE_LOOKUP_LAST_SQL = r"""
+WITH n AS (SELECT nullif(regexp_replace(nro_sicop, '^\s+|\s+$', '', 'g'), '') AS k, period, row_pos FROM notices),
+     i AS (SELECT nullif(regexp_replace(cedula, '^\s+|\s+$', '', 'g'), '') AS k, row_pos FROM institutions),
+     s AS (SELECT nullif(regexp_replace(cedula_proveedor, '^\s+|\s+$', '', 'g'), '') AS k, row_pos FROM supplier_registry)
+SELECT 'notices' AS dataset, k AS lookup_key, arg_max(row_pos, (period, row_pos)) AS row_pos
+FROM n WHERE k IS NOT NULL GROUP BY k
+UNION ALL
+SELECT 'institutions', k, max(row_pos) FROM i WHERE k IS NOT NULL GROUP BY k
+UNION ALL
+SELECT 'supplier_registry', k, max(row_pos) FROM s WHERE k IS NOT NULL GROUP BY k
+"""
+
+
 def prune_unreferenced(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lookup rows an award line (or a kept notice) refers to."""
     kept = rel.prune_unreferenced(relational_tables(spark, base_dir))
@@ -70,6 +105,24 @@ def prune_unreferenced(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+# Reference SQL of `prune_unreferenced` (DuckDB dialect).
+PRUNE_UNREFERENCED_SQL = r"""
+WITH l AS (SELECT nullif(regexp_replace(nro_sicop, '^\s+|\s+$', '', 'g'), '') AS nro_sicop, nullif(regexp_replace(cedula, '^\s+|\s+$', '', 'g'), '') AS cedula,
+                  nullif(regexp_replace(cedula_proveedor, '^\s+|\s+$', '', 'g'), '') AS cedula_proveedor FROM award_lines),
+     n AS (SELECT row_pos, nullif(regexp_replace(nro_sicop, '^\s+|\s+$', '', 'g'), '') AS nro_sicop, nullif(regexp_replace(cedula_institucion, '^\s+|\s+$', '', 'g'), '') AS cedula_institucion
+           FROM notices),
+     kept_n AS (SELECT * FROM n WHERE nro_sicop IN (SELECT nro_sicop FROM l WHERE nro_sicop IS NOT NULL))
+SELECT 'notices' AS dataset, row_pos FROM kept_n
+UNION ALL
+SELECT 'supplier_registry', row_pos FROM supplier_registry
+WHERE nullif(regexp_replace(cedula_proveedor, '^\s+|\s+$', '', 'g'), '') IN (SELECT cedula_proveedor FROM l WHERE cedula_proveedor IS NOT NULL)
+UNION ALL
+SELECT 'institutions', row_pos FROM institutions
+WHERE nullif(regexp_replace(cedula, '^\s+|\s+$', '', 'g'), '') IN (SELECT cedula FROM l WHERE cedula IS NOT NULL
+                        UNION SELECT cedula_institucion FROM kept_n WHERE cedula_institucion IS NOT NULL)
+"""
+
+
 def enrich_award_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each award line with the landing positions of its lookups."""
     e = rel.enrich_lines(relational_tables(spark, base_dir))
@@ -90,6 +143,25 @@ def latest_revision(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines.groupBy("nro_sicop").agg(F.max(parse_relational_time("fecha_rev")).alias("last_modified_at"))
 
 
+# Reference SQL of `latest_revision` (DuckDB dialect): the four relational
+# formats, fractions cut to six digits.
+LATEST_REVISION_SQL = r"""
+WITH t AS (
+  SELECT nullif(regexp_replace(nro_sicop, '^\s+|\s+$', '', 'g'), '') AS k, nullif(regexp_replace(fecha_rev, '^\s+|\s+$', '', 'g'), '') AS v FROM award_lines
+), p AS (
+  SELECT k, CASE
+    WHEN regexp_full_match(v, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\.\d+')
+      THEN try_strptime(regexp_replace(v, '(\.\d{1,6})\d*$', '\1'), '%Y-%m-%d %H:%M:%S.%f')
+    WHEN regexp_full_match(v, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}')
+      THEN try_strptime(v, '%Y-%m-%d %H:%M:%S')
+    WHEN regexp_full_match(v, '\d{4}-\d{1,2}-\d{1,2}') THEN try_strptime(v, '%Y-%m-%d')
+    WHEN regexp_full_match(v, '\d{1,2}/\d{1,2}/\d{4}') THEN try_strptime(v, '%d/%m/%Y')
+  END AS ts FROM t WHERE k IS NOT NULL
+)
+SELECT k AS nro_sicop, max(ts) AS last_modified_at FROM p GROUP BY k
+"""
+
+
 def _one_batch(spark: SparkSession, base_dir: str):
     utc(spark)
     return rel.normalise_relational(relational_tables(spark, base_dir), per_period=False)

@@ -112,6 +112,17 @@ def country_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- spend ---------------------------------------------------------------------------------
 
 
+# Reference SQL of `country_coverage` (DuckDB dialect).
+COUNTRY_COVERAGE_SQL = """
+SELECT c.country_code, c.display_name, c.sort_order,
+       CASE WHEN count(s.source_key) > 0 THEN 'ACTIVE' ELSE 'PLANNED' END AS status,
+       count(s.source_key)::BIGINT AS source_count
+FROM country_catalog c
+LEFT JOIN source_catalog s ON s.country_code = c.country_code
+GROUP BY c.country_code, c.display_name, c.sort_order
+"""
+
+
 def _awards_with_money(m: MartTables) -> DataFrame:
     return m.awards.where(F.col("awarded_amount").isNotNull() & clean_text("currency_code").isNotNull())
 
@@ -548,6 +559,16 @@ def run_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
         "error_message", _latest_flag(h).alias("is_latest"))
 
 
+# Reference SQL of `run_ledger` over the landed tables (DuckDB dialect).
+RUN_LEDGER_SQL = """
+SELECT run_id, source, period, status,
+       date_diff('second', started_at, finished_at)::BIGINT AS duration_seconds,
+       error_message,
+       row_number() OVER (PARTITION BY source, period ORDER BY started_at DESC, run_id DESC) = 1 AS is_latest
+FROM run_history
+"""
+
+
 def run_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Successful runs with their row counts; a run without counts is kept."""
     h = read_table(spark, base_dir, "run_history").where(F.col("status") == "SUCCESS")
@@ -556,6 +577,15 @@ def run_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
                                              "table_name", "row_count")
 
 
+# Reference SQL of `run_coverage` (DuckDB dialect).
+RUN_COVERAGE_SQL = """
+SELECT h.run_id, h.source, h.period, h.finished_at AS loaded_at, c.table_name, c.row_count
+FROM run_history h
+LEFT JOIN run_row_counts c ON c.run_id = h.run_id
+WHERE h.status = 'SUCCESS'
+"""
+
+
 def period_load_status(spark: SparkSession, base_dir: str, first: str = "201901", last: str = "202412") -> DataFrame:
     """Per source and month: NEVER_LOADED, LOADED_EMPTY or LOADED, from the
     latest successful run (reruns are never summed)."""
@@ -578,6 +608,29 @@ def period_load_status(spark: SparkSession, base_dir: str, first: str = "201901"
         F.when(F.col("run_id").isNotNull(), F.coalesce("mart_rows", F.lit(0))).cast("long").alias("mart_rows"))
 
 
+# Reference SQL of `period_load_status` for 201901..202412 (DuckDB dialect).
+PERIOD_LOAD_STATUS_SQL = """
+WITH months AS (
+  SELECT strftime(m, '%Y%m') AS period
+  FROM range(DATE '2019-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(m)
+), latest AS (
+  SELECT source, period, run_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, period ORDER BY started_at DESC, run_id DESC) AS r
+    FROM run_history WHERE status = 'SUCCESS') WHERE r = 1
+), mart AS (
+  SELECT run_id, sum(row_count) AS n FROM run_row_counts
+  WHERE layer_name = 'mart' AND table_name = 'processes' GROUP BY run_id
+)
+SELECT s.source_key, m.period,
+       CASE WHEN l.run_id IS NULL THEN 'NEVER_LOADED'
+            WHEN coalesce(mart.n, 0) = 0 THEN 'LOADED_EMPTY' ELSE 'LOADED' END AS state,
+       CASE WHEN l.run_id IS NULL THEN NULL ELSE coalesce(mart.n, 0) END::BIGINT AS mart_rows
+FROM source_catalog s, months m
+LEFT JOIN latest l ON l.source = s.source_key AND l.period = m.period
+LEFT JOIN mart ON mart.run_id = l.run_id
+"""
+
+
 def restart_interrupted_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """(source, period) pairs whose latest run is RUNNING or ERROR and that
     never succeeded: the pairs to reload after a stop."""
@@ -588,6 +641,21 @@ def restart_interrupted_run(spark: SparkSession, base_dir: str) -> DataFrame:
         "source", "period", F.col("run_id").alias("latest_run_id"), F.col("status").alias("latest_status"))
 
 
+# Reference SQL of `restart_interrupted_run` (DuckDB dialect).
+RESTART_INTERRUPTED_RUN_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, period ORDER BY started_at DESC, run_id DESC) AS r
+    FROM run_history) WHERE r = 1
+)
+SELECT l.source, l.period, l.run_id AS latest_run_id, l.status AS latest_status
+FROM latest l
+WHERE l.status IN ('RUNNING', 'ERROR')
+  AND NOT EXISTS (SELECT 1 FROM run_history h
+                  WHERE h.source = l.source AND h.period = l.period AND h.status = 'SUCCESS')
+"""
+
+
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Award lines and records landed in a package later than their own month."""
     utc(spark)
