@@ -32,13 +32,17 @@ def parse_period_expression(text: str, allow_range: bool = True) -> tuple[str, s
     return first, last
 
 
+def month_list(first: str, last: str) -> Column:
+    """Array of the months (YYYYMM) from `first` to `last` inclusive."""
+    a = F.to_date(F.lit(first + "01"), "yyyyMMdd")
+    b = F.to_date(F.lit(last + "01"), "yyyyMMdd")
+    return F.transform(F.sequence(a, b, F.expr("interval 1 month")), lambda d: F.date_format(d, "yyyyMM"))
+
+
 def month_range(spark: SparkSession, first: str, last: str) -> DataFrame:
     """One row per month `period` (YYYYMM) from `first` to `last` inclusive,
     generated by Spark from the two bounds."""
-    a = F.to_date(F.lit(first + "01"), "yyyyMMdd")
-    b = F.to_date(F.lit(last + "01"), "yyyyMMdd")
-    return spark.range(1).select(F.explode(F.sequence(a, b, F.expr("interval 1 month"))).alias("d")).select(
-        F.date_format("d", "yyyyMM").alias("period"))
+    return spark.range(1).select(F.explode(month_list(first, last)).alias("period"))
 
 
 def render_url(template: Column, period: Column) -> Column:
@@ -59,5 +63,5 @@ def expand_periods(spark: SparkSession, catalog: DataFrame, source_key: str, tex
         raise PeriodError(f"unknown source {source_key!r}")
     first, last = parse_period_expression(text, allow_range=row["mode"] != "current")
     src = catalog.where(F.col("source_key") == source_key).select("url_template")
-    return month_range(spark, first, last).crossJoin(F.broadcast(src)).select(
+    return src.select(F.explode(month_list(first, last)).alias("period"), "url_template").select(
         "period", render_url(F.col("url_template"), F.col("period")).alias("source_url"))

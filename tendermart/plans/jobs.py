@@ -472,11 +472,12 @@ def listing_record_key(spark: SparkSession, base_dir: str) -> DataFrame:
 def mapped_status_job(spark: SparkSession, base_dir: str, source_key: str = "ni_listing") -> DataFrame:
     """Catalogue status of every listing row through the source's map."""
     from tendermart.functions.classify import mapped_status
-    cat = read_table(spark, base_dir, "source_catalog").where(F.col("source_key") == source_key).select(
-        F.col("status_map").alias("_map"))
-    p = listing_rows_parsed(_listing_rows(spark, base_dir)).crossJoin(F.broadcast(cat.limit(1)))
+    from tendermart.plans.inputs import status_map_literal
+    from tendermart.sources.tables import source_row
+    status_map = status_map_literal(source_row(spark, base_dir, source_key)["status_map"])
+    p = listing_rows_parsed(_listing_rows(spark, base_dir))
     return p.select("page_id", "row_index", F.col("status").alias("source_status"),
-                    mapped_status(F.col("status"), F.col("_map")).alias("process_status"))
+                    mapped_status(F.col("status"), status_map).alias("process_status"))
 
 
 def parse_listing_times(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -589,9 +589,9 @@ WHERE h.status = 'SUCCESS'
 def period_load_status(spark: SparkSession, base_dir: str, first: str = "201901", last: str = "202412") -> DataFrame:
     """Per source and month: NEVER_LOADED, LOADED_EMPTY or LOADED, from the
     latest successful run (reruns are never summed)."""
-    from tendermart.functions.periods import month_range
-    cat = read_table(spark, base_dir, "source_catalog").select("source_key")
-    months = month_range(spark, first, last)
+    from tendermart.functions.periods import month_list
+    grid = read_table(spark, base_dir, "source_catalog").select(
+        "source_key", F.explode(month_list(first, last)).alias("period"))
     h = read_table(spark, base_dir, "run_history").where(F.col("status") == "SUCCESS")
     w = Window.partitionBy("source", "period").orderBy(F.desc("started_at"), F.desc("run_id"))
     latest = h.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
@@ -599,7 +599,6 @@ def period_load_status(spark: SparkSession, base_dir: str, first: str = "201901"
     c = read_table(spark, base_dir, "run_row_counts").where(
         (F.col("layer_name") == "mart") & (F.col("table_name") == "processes")).groupBy("run_id").agg(
         F.sum("row_count").alias("mart_rows"))
-    grid = cat.crossJoin(F.broadcast(months))
     out = grid.join(latest, ["source_key", "period"], "left").join(c, "run_id", "left")
     return out.select(
         "source_key", "period",
