@@ -31,6 +31,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tendermart.functions.columns import clean_text, entity_id, normalise_name
 
@@ -189,3 +190,36 @@ def trigram_tokens(name: Column) -> Column:
     grams = F.flatten(F.transform(padded, lambda w: F.transform(
         F.sequence(F.lit(1), F.length(w) - 2), lambda i: F.substring(w, i, 3))))
     return F.array_distinct(grams)
+
+
+def trigram_similarity_join(queries: DataFrame, entities: DataFrame, threshold: float) -> DataFrame:
+    """(query_name, entity_id, score) of every pair whose trigram Jaccard
+    score |A ∩ B| / |A ∪ B| is at least `threshold` (> 0), exactly.
+
+    `queries` holds (query_name, g) and `entities` (entity_id, g), `g` the
+    distinct trigrams. Joining on every shared trigram would pair all sets
+    holding a common trigram (quadratic in its frequency). Instead trigrams
+    are put in one global order, rarest first, and each set is indexed only
+    by its prefix of |x| - ceil(threshold * |x|) + 1 trigrams: two sets
+    scoring at least the threshold always share a prefix trigram, so the
+    prefix join finds every such pair while common trigrams, ordered last,
+    mostly drop out of it. Candidates are then scored on their full sets."""
+    if threshold <= 0:
+        raise ValueError("the similarity threshold must be above 0")
+    q = queries.select("query_name", "g", F.size("g").alias("n"))
+    e = entities.select("entity_id", "g", F.size("g").alias("n"))
+    freq = (q.select(F.explode("g").alias("t")).unionByName(e.select(F.explode("g").alias("t")))
+            .groupBy("t").agg(F.count(F.lit(1)).alias("f")))
+
+    def prefix(df: DataFrame, key: str) -> DataFrame:
+        keep = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1
+        tok = df.select(key, "n", F.explode("g").alias("t")).join(freq, "t")
+        w = Window.partitionBy(key).orderBy("f", "t")
+        return tok.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).select(key, "t")
+
+    cand = prefix(q, "query_name").join(prefix(e, "entity_id"), "t").select("query_name", "entity_id").distinct()
+    scored = cand.join(q.withColumnRenamed("g", "qg").withColumnRenamed("n", "qn"), "query_name").join(
+        e.withColumnRenamed("g", "eg").withColumnRenamed("n", "en"), "entity_id")
+    shared = F.size(F.array_intersect("qg", "eg"))
+    score = (shared / (F.col("qn") + F.col("en") - shared)).cast("double")
+    return scored.select("query_name", "entity_id", score.alias("score")).where(F.col("score") >= threshold)

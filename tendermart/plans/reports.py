@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from tendermart.functions.columns import clean_text
 from tendermart.model import DATA_QUALITY_STATUSES, NORMALISATION_STATUSES, PROCESS_STATUSES, SUPPLIER_TYPES
-from tendermart.operators.entities import trigram_tokens
+from tendermart.operators.entities import trigram_similarity_join, trigram_tokens
 from tendermart.plans.jobs import utc
 from tendermart.plans.warehouse import MartTables, mart_for
 from tendermart.sources.tables import read_table
@@ -462,8 +462,8 @@ def backfill_entity_names(spark: SparkSession, base_dir: str) -> DataFrame:
 def fuzzy_entity_search(spark: SparkSession, base_dir: str, queries: DataFrame | None = None,
                         kind: str | None = None, threshold: float = 0.3, k: int = 5) -> DataFrame:
     """Candidate entities for typed names by trigram similarity (case and
-    accents ignored); never merges anything. Trigrams are exploded on both
-    sides and equi-joined, so only pairs sharing a trigram are scored. By
+    accents ignored); never merges anything. Pairs are found by an exact
+    prefix-filtered trigram join (see `trigram_similarity_join`). By
     default the query names are the registry's own names (a duplicate
     review of the registry)."""
     known = read_table(spark, base_dir, "known_entities")
@@ -474,16 +474,9 @@ def fuzzy_entity_search(spark: SparkSession, base_dir: str, queries: DataFrame |
     if queries is None:
         queries = known.select(F.col("name_normalised").alias("query_name")).where(
             F.col("query_name").isNotNull()).distinct()
-    q = queries.where(F.col("query_name").isNotNull()).select(
+    q = queries.where(F.col("query_name").isNotNull()).select("query_name").distinct().select(
         "query_name", trigram_tokens(F.col("query_name")).alias("g"))
-    qn = q.select("query_name", F.size("g").alias("qn"))
-    en = ents.select("entity_id", F.size("g").alias("en"))
-    qg = q.select("query_name", F.explode("g").alias("t"))
-    eg = ents.select("entity_id", F.explode("g").alias("t"))
-    shared = qg.join(eg, "t").groupBy("query_name", "entity_id").agg(F.count(F.lit(1)).alias("s"))
-    scored = shared.join(qn, "query_name").join(en, "entity_id").select(
-        "query_name", "entity_id", (F.col("s") / (F.col("qn") + F.col("en") - F.col("s"))).alias("score"))
-    scored = scored.where(F.col("score") >= threshold)
+    scored = trigram_similarity_join(q, ents, threshold)
     w = Window.partitionBy("query_name").orderBy(F.desc("score"), "entity_id")
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
