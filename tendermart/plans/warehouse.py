@@ -141,3 +141,25 @@ def mart_for(spark: SparkSession, base_dir: str, run_period: str = "202412") ->
             canon = all_sources(spark, base_dir, run_period, ws)
             _CACHE[key] = load_mart(ws, canon, read_table(spark, base_dir, "known_entities"))
         return _CACHE[key]
+
+
+# Mart tables in the order a relational database needs them: dimensions
+# before the tables whose foreign keys point at them.
+PUBLISH_ORDER = ("buyers", "suppliers", "processes", "items", "awards", "award_items", "award_suppliers",
+                 "process_buyers")
+
+
+def publish_mart(mart: MartTables, url: str, properties: dict[str, str], schema: str = "mart",
+                 batch_size: int = 1000, connections: int = 8, mode: str = "overwrite") -> None:
+    """Write the finished mart tables to a relational database over JDBC.
+
+    Each table is written by at most `connections` tasks at once (the write
+    is coalesced, never shuffled), each inserting in batches of
+    `batch_size` rows, so the database sees a bounded number of sessions
+    whatever the size of the cluster. `properties` carries the driver class
+    and credentials."""
+    for name in PUBLISH_ORDER:
+        df: DataFrame = getattr(mart, name)
+        (df.coalesce(connections).write.mode(mode)
+         .option("batchsize", str(batch_size)).option("numPartitions", str(connections))
+         .jdbc(url, f"{schema}.{name}", properties=properties))
