@@ -432,10 +432,10 @@ def parse_iso_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payload_hashes(spark: SparkSession, base_dir: str) -> DataFrame:
     """SHA-256 of each valid JSON record in canonical form: keys sorted at
-    every level, compact separators, raw UTF-8."""
-    r = read_table(spark, base_dir, "release_records")
-    v = F.try_parse_json("record")
-    return r.where(v.isNotNull()).select("row_pos", F.sha2(F.to_json(v), 256).alias("payload_hash"))
+    every level, compact separators, raw UTF-8, numbers as written."""
+    from tendermart.functions.payloads import canonical_json
+    r = read_table(spark, base_dir, "release_records").select("row_pos", canonical_json("record").alias("c"))
+    return r.where(F.col("c").isNotNull()).select("row_pos", F.sha2("c", 256).alias("payload_hash"))
 
 
 # --- listings --------------------------------------------------------------------------------
