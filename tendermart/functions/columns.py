@@ -150,28 +150,29 @@ def amount_text(c: Column | str) -> Column:
 
 # --- times -------------------------------------------------------------------
 
-_REL_FRACTION = r"^(\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2})\.(\d+)$"
-_REL_SECONDS = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
-_REL_DATE = r"^\d{4}-\d{1,2}-\d{1,2}$"
-_REL_DMY = r"^\d{1,2}/\d{1,2}/\d{4}$"
+_REL_DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_REL_DATE = r"^(\d{4}-\d{1,2}-\d{1,2})$"
+_REL_SECONDS = r"^(\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2})$"
+_REL_CANONICAL = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\.\d{6}$"
 
 
 def parse_relational_time(c: Column | str) -> Column:
     """Relational date text in four formats, read as UTC instants:
     date and time with a fraction (cut to microseconds), date and time,
     ISO date, and day/month/year. Anything else, or an impossible date,
-    gives null."""
+    gives null.
+
+    Each shape is rewritten into the first one by a chain of replacements
+    (day/month/year to ISO order, a missing time to midnight, a missing
+    fraction to zero, the fraction padded and cut to six digits), so the
+    text is parsed once with one pattern and every step reads the previous
+    one exactly once."""
     t = collapse_ws(c)
-    frac = F.regexp_extract(t, _REL_FRACTION, 2)
-    with_fraction = F.concat(
-        F.regexp_extract(t, _REL_FRACTION, 1), F.lit("."), F.rpad(F.substring(frac, 1, 6), 6, "0")
-    )
-    return (
-        F.when(t.rlike(_REL_FRACTION), F.try_to_timestamp(with_fraction, F.lit("yyyy-M-d H:m:s.SSSSSS")))
-        .when(t.rlike(_REL_SECONDS), F.try_to_timestamp(t, F.lit("yyyy-M-d H:m:s")))
-        .when(t.rlike(_REL_DATE), F.try_to_timestamp(t, F.lit("yyyy-M-d")))
-        .when(t.rlike(_REL_DMY), F.try_to_timestamp(t, F.lit("d/M/yyyy")))
-    )
+    t = F.regexp_replace(t, _REL_DMY, "$3-$2-$1")
+    t = F.regexp_replace(t, _REL_DATE, "$1 0:0:0")
+    t = F.regexp_replace(t, _REL_SECONDS, "$1.0")
+    t = F.regexp_replace(F.concat(t, F.lit("00000")), r"(\.\d{6})\d*$", "$1")
+    return F.when(t.rlike(_REL_CANONICAL), F.try_to_timestamp(t, F.lit("yyyy-M-d H:m:s.SSSSSS")))
 
 
 _ISO_RE = (

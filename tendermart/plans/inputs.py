@@ -66,7 +66,7 @@ def source_canonical(spark: SparkSession, base_dir: str, row, ocds_source: str |
     if shape == "ocds":
         if ocds_source is not None and row["source_key"] != ocds_source:
             return None
-        parsed = parse_records(read_table(spark, base_dir, "release_records"))
+        parsed = keep("records", parse_records(read_table(spark, base_dir, "release_records")))
         return normalise_releases(parsed, ReleaseSource.from_row(row))
     if shape == "listing":
         pages = listing_pages_for(read_table(spark, base_dir, "listing_pages"), row["url_template"])
