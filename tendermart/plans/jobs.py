@@ -236,6 +236,34 @@ def parse_relational_times(spark: SparkSession, base_dir: str) -> DataFrame:
         "dataset", "row_pos", "column_name", "raw_text", parse_relational_time("raw_text").alias("parsed"))
 
 
+# Reference SQL of `parse_relational_times` (DuckDB dialect): white space
+# trimmed and collapsed, then the four formats in order.
+PARSE_RELATIONAL_TIMES_SQL = r"""
+WITH raw AS (
+  SELECT 'award_lines' AS dataset, row_pos, 'fecha_adjud_firme' AS column_name, fecha_adjud_firme AS raw_text
+  FROM award_lines
+  UNION ALL SELECT 'award_lines', row_pos, 'fecha_rev', fecha_rev FROM award_lines
+  UNION ALL SELECT 'notices', row_pos, 'fecha_publicacion', fecha_publicacion FROM notices
+  UNION ALL SELECT 'notices', row_pos, 'fechah_apertura', fechah_apertura FROM notices
+), one AS (
+  SELECT dataset, row_pos, column_name, any_value(raw_text) AS raw_text
+  FROM raw GROUP BY dataset, row_pos, column_name
+), t AS (
+  SELECT *, nullif(regexp_replace(trim(regexp_replace(raw_text, '\s+', ' ', 'g')), '^\s+|\s+$', '', 'g'), '') AS v
+  FROM one
+)
+SELECT dataset, row_pos, column_name, raw_text, CASE
+    WHEN regexp_full_match(v, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\.\d+')
+      THEN try_strptime(regexp_replace(v, '(\.\d{1,6})\d*$', '\1'), '%Y-%m-%d %H:%M:%S.%f')
+    WHEN regexp_full_match(v, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}')
+      THEN try_strptime(v, '%Y-%m-%d %H:%M:%S')
+    WHEN regexp_full_match(v, '\d{4}-\d{1,2}-\d{1,2}') THEN try_strptime(v, '%Y-%m-%d')
+    WHEN regexp_full_match(v, '\d{1,2}/\d{1,2}/\d{4}') THEN try_strptime(v, '%d/%m/%Y')
+  END AS parsed
+FROM t
+"""
+
+
 def parse_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every text amount with its exact decimal value."""
     lines = read_table(spark, base_dir, "award_lines")
@@ -503,6 +531,17 @@ def expand_periods(spark: SparkSession, base_dir: str, text: str = "201901-20241
     return expand(spark, read_table(spark, base_dir, "source_catalog"), source_key, text)
 
 
+# Reference SQL of `expand_periods` for its defaults, 201901-202412 of
+# cr_awards (DuckDB dialect).
+EXPAND_PERIODS_SQL = """
+SELECT strftime(m, '%Y%m') AS period,
+       replace(replace(replace(c.url_template, '{period}', strftime(m, '%Y%m')),
+                       '{year}', strftime(m, '%Y')), '{month}', CAST(month(m) AS VARCHAR)) AS source_url
+FROM source_catalog c, range(DATE '2019-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(m)
+WHERE c.source_key = 'cr_awards'
+"""
+
+
 def backfill_pending_periods(spark: SparkSession, base_dir: str, source_key: str = "cr_awards",
                              text: str = "201901-202412", force: bool = False) -> DataFrame:
     """Months of a range for a source, marked skipped when a successful run
@@ -517,3 +556,17 @@ def backfill_pending_periods(spark: SparkSession, base_dir: str, source_key: str
     flagged = months.join(done.withColumn("_done", F.lit(True)), "period", "left")
     skip = F.lit(False) if (force or mode == "current") else F.coalesce("_done", F.lit(False))
     return flagged.select(F.lit(source_key).alias("source_key"), "period", "source_url", skip.alias("skipped"))
+
+
+# Reference SQL of `backfill_pending_periods` for its defaults: cr_awards,
+# 201901-202412, not forced (DuckDB dialect).
+BACKFILL_PENDING_PERIODS_SQL = """
+SELECT c.source_key, strftime(m, '%Y%m') AS period,
+       replace(replace(replace(c.url_template, '{period}', strftime(m, '%Y%m')),
+                       '{year}', strftime(m, '%Y')), '{month}', CAST(month(m) AS VARCHAR)) AS source_url,
+       c.mode <> 'current' AND EXISTS (
+         SELECT 1 FROM run_history h
+         WHERE h.source = c.source_key AND h.period = strftime(m, '%Y%m') AND h.status = 'SUCCESS') AS skipped
+FROM source_catalog c, range(DATE '2019-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(m)
+WHERE c.source_key = 'cr_awards'
+"""
