@@ -78,3 +78,24 @@ def union_all(parts: list[Canonical]) -> Canonical:
     for p in parts[1:]:
         out = out.union(p)
     return out
+
+
+def dense_rank_desc(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "rank") -> DataFrame:
+    """Add `out_col`: the dense rank of `value_col` (largest first) within
+    each group, as `dense_rank()` over a window would, without holding a
+    whole group in one task.
+
+    The distinct (group, value) pairs are sorted globally (a range-partitioned
+    sort), numbered with `zipWithIndex` (one extra pass that counts each
+    partition), and a group's ranks are the positions minus the group's
+    first position. Rows with a null value get a null rank; group keys must
+    not be null."""
+    spark = df.sparkSession
+    distinct = df.select(*group_cols, value_col).where(F.col(value_col).isNotNull()).distinct()
+    ordered = distinct.orderBy(*[F.col(c).asc_nulls_first() for c in group_cols], F.desc(value_col))
+    schema = ordered.schema.add("_pos", "long")
+    indexed = spark.createDataFrame(ordered.rdd.zipWithIndex().map(lambda x: (*x[0], x[1])), schema)
+    first = indexed.groupBy(*group_cols).agg(F.min("_pos").alias("_first"))
+    ranks = indexed.join(first, group_cols).select(
+        *group_cols, value_col, (F.col("_pos") - F.col("_first") + 1).cast("int").alias(out_col))
+    return df.join(ranks, [*group_cols, value_col], "left")

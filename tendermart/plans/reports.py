@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from tendermart.functions.columns import clean_text
 from tendermart.model import DATA_QUALITY_STATUSES, NORMALISATION_STATUSES, PROCESS_STATUSES, SUPPLIER_TYPES
+from tendermart.operators.common import dense_rank_desc
 from tendermart.operators.entities import trigram_similarity_join, trigram_tokens
 from tendermart.plans.jobs import utc
 from tendermart.plans.warehouse import MartTables, mart_for
@@ -156,8 +157,9 @@ def spend_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     tot = pa.groupBy("party_kind", "entity_key", "currency_code").agg(
         F.sum("awarded_amount").cast("decimal(38,6)").alias("total_awarded"),
         F.count(F.lit(1)).alias("award_count"))
-    w = Window.partitionBy("party_kind", "currency_code").orderBy(F.desc("total_awarded"), "entity_key")
-    return tot.withColumn("rank", F.dense_rank().over(w).cast("int"))
+    # Ties share a rank (dense), so the entity key only orders the output.
+    return dense_rank_desc(tot, ["party_kind", "currency_code"], "total_awarded").select(
+        "party_kind", "entity_key", "currency_code", "total_awarded", "award_count", "rank")
 
 
 def supplier_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
