@@ -174,9 +174,13 @@ def supplier_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     sup = ba.join(m.award_suppliers, "award_id").join(skey, "supplier_id").dropDuplicates(
         ["buyer_key", "award_id", "supplier_key"]).groupBy("buyer_key", "currency_code", "supplier_key").agg(
         F.sum("awarded_amount").alias("s"))
-    # Ties on value go to the smaller supplier key.
-    top = sup.withColumn("_r", F.row_number().over(
-        Window.partitionBy("buyer_key", "currency_code").orderBy(F.desc("s"), "supplier_key"))).where("_r = 1")
+    # The top supplier as a combinable aggregate (partial before the
+    # shuffle), so a buyer with very many suppliers is not sorted in one
+    # task; ties on value go to the smaller supplier key.
+    top = sup.groupBy("buyer_key", "currency_code").agg(
+        F.min_by("supplier_key", F.struct((-F.col("s")).alias("v"), F.col("supplier_key").alias("k"))).alias(
+            "supplier_key"),
+        F.max("s").alias("s"))
     return totals.join(top.select("buyer_key", "currency_code", F.col("supplier_key").alias("top_supplier_key"),
                                   "s"), ["buyer_key", "currency_code"], "left").select(
         "buyer_key", "currency_code", F.col("total").cast("decimal(38,6)").alias("total"), "top_supplier_key",
