@@ -131,11 +131,68 @@ def enrich_award_lines(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("i_row_pos").alias("institution_row_pos"))
 
 
+# Reference SQL of `enrich_award_lines` (DuckDB dialect).
+ENRICH_AWARD_LINES_SQL = r"""
+WITH l AS (
+  SELECT row_pos, nullif(regexp_replace(nro_sicop, '^\s+|\s+$', '', 'g'), '') AS nro_sicop, nullif(regexp_replace(cedula, '^\s+|\s+$', '', 'g'), '') AS cedula,
+         nullif(regexp_replace(cedula_proveedor, '^\s+|\s+$', '', 'g'), '') AS cedula_proveedor
+  FROM award_lines
+), n AS (
+  SELECT k, arg_max(row_pos, (period, row_pos)) AS row_pos, arg_max(ced, (period, row_pos)) AS ced
+  FROM (SELECT nullif(regexp_replace(nro_sicop, '^\s+|\s+$', '', 'g'), '') AS k, nullif(regexp_replace(cedula_institucion, '^\s+|\s+$', '', 'g'), '') AS ced, period, row_pos FROM notices)
+  WHERE k IS NOT NULL GROUP BY k
+), s AS (
+  SELECT k, max(row_pos) AS row_pos
+  FROM (SELECT nullif(regexp_replace(cedula_proveedor, '^\s+|\s+$', '', 'g'), '') AS k, row_pos FROM supplier_registry) WHERE k IS NOT NULL GROUP BY k
+), i AS (
+  SELECT k, max(row_pos) AS row_pos
+  FROM (SELECT nullif(regexp_replace(cedula, '^\s+|\s+$', '', 'g'), '') AS k, row_pos FROM institutions) WHERE k IS NOT NULL GROUP BY k
+), e AS (
+  SELECT l.*, n.row_pos AS notice_row_pos, s.row_pos AS supplier_row_pos,
+         coalesce(l.cedula, n.ced) AS institution_key
+  FROM l LEFT JOIN n ON n.k = l.nro_sicop LEFT JOIN s ON s.k = l.cedula_proveedor
+)
+SELECT e.row_pos, e.notice_row_pos, e.supplier_row_pos, e.institution_key, i.row_pos AS institution_row_pos
+FROM e LEFT JOIN i ON i.k = e.institution_key
+"""
+
+
 def group_award_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per process key: line count, first landing position, lookup matches."""
     return rel.grouped_lines(relational_tables(spark, base_dir))
 
 
+# Reference SQL of `group_award_lines` (DuckDB dialect): lookups through
+# the first line of each process.
+GROUP_AWARD_LINES_SQL = r"""
+WITH l AS (
+  SELECT row_pos, nullif(regexp_replace(nro_sicop, '^\s+|\s+$', '', 'g'), '') AS nro_sicop, nullif(regexp_replace(cedula, '^\s+|\s+$', '', 'g'), '') AS cedula,
+         nullif(regexp_replace(cedula_proveedor, '^\s+|\s+$', '', 'g'), '') AS cedula_proveedor
+  FROM award_lines
+), n AS (
+  SELECT k, arg_max(row_pos, (period, row_pos)) AS row_pos, arg_max(ced, (period, row_pos)) AS ced
+  FROM (SELECT nullif(regexp_replace(nro_sicop, '^\s+|\s+$', '', 'g'), '') AS k, nullif(regexp_replace(cedula_institucion, '^\s+|\s+$', '', 'g'), '') AS ced, period, row_pos FROM notices)
+  WHERE k IS NOT NULL GROUP BY k
+), s AS (
+  SELECT k, max(row_pos) AS row_pos
+  FROM (SELECT nullif(regexp_replace(cedula_proveedor, '^\s+|\s+$', '', 'g'), '') AS k, row_pos FROM supplier_registry) WHERE k IS NOT NULL GROUP BY k
+), i AS (
+  SELECT k, max(row_pos) AS row_pos
+  FROM (SELECT nullif(regexp_replace(cedula, '^\s+|\s+$', '', 'g'), '') AS k, row_pos FROM institutions) WHERE k IS NOT NULL GROUP BY k
+), e AS (
+  SELECT l.*, n.row_pos AS notice_row_pos, s.row_pos AS supplier_row_pos,
+         coalesce(l.cedula, n.ced) AS institution_key
+  FROM l LEFT JOIN n ON n.k = l.nro_sicop LEFT JOIN s ON s.k = l.cedula_proveedor
+), f AS (
+  SELECT e.*, i.row_pos AS institution_row_pos FROM e LEFT JOIN i ON i.k = e.institution_key
+)
+SELECT nro_sicop, count(*) AS line_count, min(row_pos) AS first_row_pos,
+       arg_min(notice_row_pos IS NOT NULL, row_pos) AS has_notice,
+       arg_min(institution_row_pos IS NOT NULL, row_pos) AS has_institution
+FROM f WHERE nro_sicop IS NOT NULL GROUP BY nro_sicop
+"""
+
+
 def latest_revision(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per process key, the latest parseable revision time of its lines."""
     utc(spark)
@@ -185,6 +242,31 @@ def relational_items(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("f.descr_bien_servicio").alias("item_description"), "f.category_source")
 
 
+# Reference SQL of `relational_items` (DuckDB dialect).
+RELATIONAL_ITEMS_SQL = r"""
+WITH l AS (
+  SELECT row_pos, period, nullif(regexp_replace(nro_sicop, '^\s+|\s+$', '', 'g'), '') AS nro_sicop, nullif(regexp_replace(linea, '^\s+|\s+$', '', 'g'), '') AS linea, nullif(regexp_replace(prod_id, '^\s+|\s+$', '', 'g'), '') AS prod_id,
+         nullif(regexp_replace(descr_bien_servicio, '^\s+|\s+$', '', 'g'), '') AS descr, nullif(regexp_replace(objeto_gasto, '^\s+|\s+$', '', 'g'), '') AS objeto_gasto
+  FROM award_lines
+), n AS (
+  SELECT k, arg_max(clas, (period, row_pos)) AS clas_obj
+  FROM (SELECT nullif(regexp_replace(nro_sicop, '^\s+|\s+$', '', 'g'), '') AS k, nullif(regexp_replace(clas_obj, '^\s+|\s+$', '', 'g'), '') AS clas, period, row_pos FROM notices)
+  WHERE k IS NOT NULL GROUP BY k
+), x AS (
+  SELECT l.*, coalesce(l.objeto_gasto, n.clas_obj) AS category_source
+  FROM l LEFT JOIN n ON n.k = l.nro_sicop WHERE l.nro_sicop IS NOT NULL
+), first_line AS (
+  SELECT nro_sicop, linea, prod_id, arg_min(descr, row_pos) AS item_description,
+         arg_min(category_source, row_pos) AS category_source
+  FROM x GROUP BY nro_sicop, linea, prod_id
+)
+SELECT 'CR-ADJ-ITEM-' || upper(substr(sha256('CR|' || nro_sicop || '|' || coalesce(linea, '') || '|'
+                                             || coalesce(prod_id, '')), 1, 12)) AS item_id,
+       nro_sicop, linea AS line_number, prod_id AS source_item_id, item_description, category_source
+FROM first_line
+"""
+
+
 def relational_awards(spark: SparkSession, base_dir: str) -> DataFrame:
     """One award per award id; a repeated id keeps the last line."""
     a = _one_batch(spark, base_dir).awards
@@ -203,12 +285,45 @@ def award_amount_currency(spark: SparkSession, base_dir: str) -> DataFrame:
         "row_pos", F.col("awarded_amount").alias("amount"), F.col("award_currency").alias("currency_code"))
 
 
+# Reference SQL of `award_amount_currency` (DuckDB dialect).
+AWARD_AMOUNT_CURRENCY_SQL = r"""
+WITH l AS (
+  SELECT row_pos, nullif(regexp_replace(nro_sicop, '^\s+|\s+$', '', 'g'), '') AS k, replace(nullif(regexp_replace(monto_adju_linea_crc, '^\s+|\s+$', '', 'g'), ''), ',', '') AS crc,
+         replace(nullif(regexp_replace(monto_adju_linea, '^\s+|\s+$', '', 'g'), ''), ',', '') AS orig, nullif(regexp_replace(moneda_adjudicada, '^\s+|\s+$', '', 'g'), '') AS moneda
+  FROM award_lines
+), n AS (
+  SELECT k, arg_max(mon, (period, row_pos)) AS tipo_moneda
+  FROM (SELECT nullif(regexp_replace(nro_sicop, '^\s+|\s+$', '', 'g'), '') AS k, nullif(regexp_replace(tipo_moneda, '^\s+|\s+$', '', 'g'), '') AS mon, period, row_pos FROM notices)
+  WHERE k IS NOT NULL GROUP BY k
+)
+SELECT l.row_pos,
+       CASE WHEN l.crc IS NOT NULL
+            THEN CASE WHEN regexp_full_match(l.crc, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+                      THEN TRY_CAST(l.crc AS DECIMAL(38, 6)) END
+            ELSE CASE WHEN regexp_full_match(l.orig, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+                      THEN TRY_CAST(l.orig AS DECIMAL(38, 6)) END END AS amount,
+       CASE WHEN l.crc IS NOT NULL THEN 'CRC' ELSE coalesce(l.moneda, n.tipo_moneda) END AS currency_code
+FROM l LEFT JOIN n ON n.k = l.k
+"""
+
+
 def relational_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status of each notice from its free-text status."""
     n = relational_tables(spark, base_dir)["notices"]
     return n.select("row_pos", relational_status("cartel_stat", True).alias("process_status"))
 
 
+# Reference SQL of `relational_status` (DuckDB dialect).
+RELATIONAL_STATUS_SQL = """
+SELECT row_pos, CASE
+    WHEN lower(cartel_stat) LIKE '%desierto%' OR lower(cartel_stat) LIKE '%infructuoso%' THEN 'DESERTED'
+    WHEN lower(cartel_stat) LIKE '%cancel%' OR lower(cartel_stat) LIKE '%anulad%' THEN 'CANCELLED'
+    WHEN lower(cartel_stat) LIKE '%suspend%' THEN 'SUSPENDED'
+    ELSE 'AWARDED' END AS process_status
+FROM notices
+"""
+
+
 def relational_supplier_type_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Supplier type of each award line from registry and offer types."""
     t = relational_tables(spark, base_dir)
@@ -218,6 +333,27 @@ def relational_supplier_type_job(spark: SparkSession, base_dir: str) -> DataFram
     return lines.select("row_pos", relational_supplier_type("s_tipo", "tipo_oferta").alias("supplier_type"))
 
 
+# Reference SQL of `relational_supplier_type` (DuckDB dialect).
+RELATIONAL_SUPPLIER_TYPE_SQL = r"""
+WITH r AS (
+  SELECT k, arg_max(tipo, row_pos) AS tipo
+  FROM (SELECT nullif(regexp_replace(cedula_proveedor, '^\s+|\s+$', '', 'g'), '') AS k, tipo_proveedor AS tipo, row_pos FROM supplier_registry)
+  WHERE k IS NOT NULL GROUP BY k
+), t AS (
+  SELECT l.row_pos,
+         strip_accents(lower(concat_ws(' ', r.tipo, l.tipo_oferta))) AS txt
+  FROM award_lines l LEFT JOIN r ON r.k = nullif(regexp_replace(l.cedula_proveedor, '^\s+|\s+$', '', 'g'), '')
+)
+SELECT row_pos, CASE
+    WHEN txt LIKE '%consorcio%' THEN 'CONSORTIUM'
+    WHEN txt LIKE '%fisic%' THEN 'PERSON'
+    WHEN txt LIKE '%juridic%' OR txt LIKE '%sociedad%' THEN 'COMPANY'
+    WHEN txt LIKE '%extranj%' THEN 'FOREIGN_SUPPLIER'
+    ELSE 'UNKNOWN' END AS supplier_type
+FROM t
+"""
+
+
 def parse_relational_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every relational date text with its parsed UTC instant."""
     utc(spark)
