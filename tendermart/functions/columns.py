@@ -25,7 +25,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # White space as Python's str.strip() sees it: Unicode white space plus the
 # four information separators U+001C..U+001F.
 _WS = r"[\s\x1c-\x1f\x85]"
-_TRIM_RE = rf"(?U)^{_WS}+|{_WS}+$"
 _RUN_RE = rf"(?U){_WS}+"
 
 
@@ -33,16 +32,23 @@ def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same white space as a character set, for `btrim`, which trims a set
+# of characters without a regular expression: tab to carriage return, the
+# four information separators, space, next line, no-break space, ogham
+# space, en quad to hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+_WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+             "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def clean_text(c: Column | str) -> Column:
     """Trim outer white space; empty text becomes null. Inner text is kept."""
-    return F.nullif(F.regexp_replace(col_(c).cast("string"), _TRIM_RE, ""), F.lit(""))
+    return F.nullif(F.btrim(col_(c).cast("string"), F.lit(_WS_CHARS)), F.lit(""))
 
 
 def collapse_ws(c: Column | str) -> Column:
     """Trim and collapse inner runs of white space to one space; empty is null."""
-    return F.nullif(
-        F.regexp_replace(F.regexp_replace(col_(c), _TRIM_RE, ""), _RUN_RE, " "), F.lit("")
-    )
+    return F.nullif(F.regexp_replace(F.btrim(col_(c), F.lit(_WS_CHARS)), _RUN_RE, " "), F.lit(""))
 
 
 def is_blank(c: Column | str) -> Column:
