@@ -22,8 +22,22 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# Landed tables that grow with the data and carry the per-row work.
+GROWING_TABLES = frozenset({"award_lines", "notices", "supplier_registry", "release_records", "listing_pages"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """`df`, redistributed over the cluster's cores when its scan yields
+    fewer splits than there are cores (few large files that cannot be split,
+    such as one-row-group Parquet or compressed text). A scan with enough
+    splits is left alone, so no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread(df) if name in GROWING_TABLES else df
 
 
 def clean_dataset(df: DataFrame, columns: tuple[str, ...], keep: tuple[str, ...] = ("period", "row_pos")) -> DataFrame:
