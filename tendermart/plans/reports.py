@@ -661,15 +661,18 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     from tendermart.sources.releases import parse_records
 
     def lag(df: DataFrame, ds: str, ts: Column) -> DataFrame:
-        ev = F.date_format(ts, "yyyyMM")
-        months = ((F.substring("period", 1, 4).cast("int") - F.substring(ev, 1, 4).cast("int")) * 12
-                  + F.substring("period", 5, 2).cast("int") - F.substring(ev, 5, 2).cast("int"))
-        return df.select(F.lit(ds).alias("dataset"), "row_pos", "period", ev.alias("event_month"),
-                         months.cast("int").alias("lag_months")).where(
-            F.col("event_month").isNotNull() & (F.col("lag_months") > 0))
-
-    lines = read_table(spark, base_dir, "award_lines").dropDuplicates(["row_pos"])
-    a = lag(lines, "award_lines", parse_relational_time("fecha_adjud_firme"))
+        # The event month is computed once per row and then only read.
+        ev = df.select("row_pos", "period", F.date_format(ts, "yyyyMM").alias("event_month")).where(
+            F.col("event_month").isNotNull())
+        months = ((F.substring("period", 1, 4).cast("int") - F.substring("event_month", 1, 4).cast("int")) * 12
+                  + F.substring("period", 5, 2).cast("int") - F.substring("event_month", 5, 2).cast("int"))
+        return ev.select(F.lit(ds).alias("dataset"), "row_pos", "period", "event_month",
+                         months.cast("int").alias("lag_months")).where(F.col("lag_months") > 0)
+
+    # Copies of a line share its row_pos; they are collapsed after the
+    # filter, so only late lines are shuffled.
+    lines = read_table(spark, base_dir, "award_lines")
+    a = lag(lines, "award_lines", parse_relational_time("fecha_adjud_firme")).dropDuplicates(["row_pos"])
     recs = parse_records(read_table(spark, base_dir, "release_records")).where(F.col("is_object"))
     r = lag(recs, "release_records", parse_iso_time(F.col("release.date")))
     return a.unionByName(r)
