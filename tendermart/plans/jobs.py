@@ -496,6 +496,30 @@ def parse_release_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.select("row_pos", "period", "is_object", "is_compiled", "record_id", "error")
 
 
+# Reference SQL of `parse_release_records` (DuckDB dialect). The release is
+# the compiled release when the record wraps one, else the record itself.
+PARSE_RELEASE_RECORDS_SQL = """
+WITH j AS (
+  SELECT row_pos, period, record,
+         coalesce(json_valid(record) AND json_type(record) = 'OBJECT', false) AS is_object
+  FROM release_records
+), r AS (
+  SELECT *, is_object AND coalesce(json_type(record, '$.compiledRelease') = 'OBJECT', false) AS is_compiled
+  FROM j
+), k AS (
+  SELECT *, CASE WHEN is_object THEN coalesce(
+           nullif(json_extract_string(record, '$.ocid'), ''),
+           nullif(json_extract_string(record, CASE WHEN is_compiled THEN '$.compiledRelease.ocid' ELSE '$.ocid' END), ''),
+           nullif(json_extract_string(record, CASE WHEN is_compiled THEN '$.compiledRelease.id' ELSE '$.id' END), ''))
+         END AS record_id
+  FROM r
+)
+SELECT row_pos, period, is_object, is_compiled, record_id,
+       CASE WHEN NOT is_object THEN 'NOT_OBJECT' WHEN record_id IS NULL THEN 'MISSING_ID' END AS error
+FROM k
+"""
+
+
 def ocds_processes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Process header of the latest version of each record."""
     _, c = _latest_canonical(spark, base_dir)
@@ -569,6 +593,49 @@ def ocds_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return c.processes.select("process_id", "process_status", "source_status")
 
 
+# Reference SQL of `ocds_status` (DuckDB dialect): the latest usable row
+# per record id, then its first contract, first award and tender.
+OCDS_STATUS_SQL = """
+WITH j AS (
+  SELECT row_pos, period, record,
+         coalesce(json_valid(record) AND json_type(record) = 'OBJECT', false) AS is_object
+  FROM release_records
+), r AS (
+  SELECT *, CASE WHEN is_object AND coalesce(json_type(record, '$.compiledRelease') = 'OBJECT', false)
+                 THEN json_extract(record, '$.compiledRelease') ELSE json(record) END AS c
+  FROM j WHERE is_object
+), k AS (
+  SELECT *, coalesce(nullif(json_extract_string(record, '$.ocid'), ''), nullif(c ->> '$.ocid', ''),
+                     nullif(c ->> '$.id', '')) AS record_id
+  FROM r
+), latest AS (
+  SELECT record_id, arg_max(c, (period, row_pos)) AS c FROM k WHERE record_id IS NOT NULL GROUP BY record_id
+), s AS (
+  SELECT record_id, c -> '$.contracts[0]' AS k0, c -> '$.awards[0]' AS a0, c -> '$.tender' AS t FROM latest
+), f AS (
+  SELECT record_id,
+         coalesce(json_type(k0) = 'OBJECT' AND k0::VARCHAR <> '{}', false) AS has_contract,
+         coalesce(json_type(a0) = 'OBJECT' AND a0::VARCHAR <> '{}', false) AS has_award,
+         k0 ->> '$.status' AS ks, a0 ->> '$.status' AS aws, t ->> '$.status' AS ts,
+         coalesce(k0 ->> '$.statusDetails', a0 ->> '$.statusDetails', t ->> '$.statusDetails',
+                  k0 ->> '$.status', a0 ->> '$.status', t ->> '$.status') AS source_status
+  FROM s
+)
+SELECT 'GT-OC-' || upper(substr(sha256('GT|' || record_id), 1, 12)) AS process_id,
+       CASE WHEN has_contract THEN CASE WHEN lower(ks) IN ('complete', 'terminated') THEN 'COMPLETED'
+                                        WHEN lower(ks) = 'cancelled' THEN 'CANCELLED' ELSE 'CONTRACTED' END
+            WHEN has_award THEN CASE WHEN aws = 'cancelled' THEN 'CANCELLED' ELSE 'AWARDED' END
+            WHEN lower(ts) = 'active' THEN 'OPEN'
+            WHEN lower(ts) = 'planned' THEN 'PLANNED'
+            WHEN lower(ts) = 'complete' THEN 'COMPLETED'
+            WHEN lower(ts) IN ('cancelled', 'withdrawn') THEN 'CANCELLED'
+            WHEN lower(ts) = 'unsuccessful' THEN 'DESERTED'
+            ELSE 'PUBLISHED' END AS process_status,
+       source_status
+FROM f
+"""
+
+
 def party_tax_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tax id of every party of every record."""
     parsed, _ = _latest_canonical(spark, base_dir)
@@ -580,6 +647,39 @@ def party_tax_ids(spark: SparkSession, base_dir: str) -> DataFrame:
                      party_tax_id(F.col("p.identifier.id"), F.col("p.id")).alias("tax_id"))
 
 
+# Reference SQL of `party_tax_ids` (DuckDB dialect).
+PARTY_TAX_IDS_SQL = """
+WITH j AS (
+  SELECT row_pos, period, record,
+         coalesce(json_valid(record) AND json_type(record) = 'OBJECT', false) AS is_object
+  FROM release_records
+), r AS (
+  SELECT *, CASE WHEN is_object AND coalesce(json_type(record, '$.compiledRelease') = 'OBJECT', false)
+                 THEN json_extract(record, '$.compiledRelease') ELSE json(record) END AS c
+  FROM j WHERE is_object
+), k AS (
+  SELECT *, coalesce(nullif(json_extract_string(record, '$.ocid'), ''), nullif(c ->> '$.ocid', ''),
+                     nullif(c ->> '$.id', '')) AS record_id
+  FROM r
+), latest AS (
+  SELECT record_id, arg_max(c, (period, row_pos)) AS c FROM k WHERE record_id IS NOT NULL GROUP BY record_id
+), p AS (
+  SELECT record_id, c -> '$.parties' AS parties FROM latest
+  WHERE coalesce(json_type(c -> '$.parties') = 'ARRAY', false)
+), n AS (
+  SELECT record_id, parties, unnest(range(json_array_length(parties)::BIGINT)) AS pos FROM p
+), e AS (
+  SELECT record_id, pos, parties -> ('$[' || pos || ']') AS party FROM n
+)
+SELECT 'GT-OC-' || upper(substr(sha256('GT|' || record_id), 1, 12)) AS process_id,
+       pos::INTEGER AS position, party ->> '$.id' AS party_id,
+       CASE WHEN party ->> '$.identifier.id' IS NOT NULL THEN party ->> '$.identifier.id'
+            WHEN party ->> '$.id' IS NULL THEN NULL
+            ELSE regexp_extract(party ->> '$.id', '([^-]*)$', 1) END AS tax_id
+FROM e
+"""
+
+
 def parse_iso_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every OCDS tender and release date text with its UTC instant."""
     utc(spark)
