@@ -548,6 +548,51 @@ def ocds_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
                            "buyer_name", "buyer_tax_id")
 
 
+# Reference SQL of `ocds_buyers` (DuckDB dialect); blank ids and names count
+# as absent.
+OCDS_BUYERS_SQL = """
+WITH j AS (
+  SELECT row_pos, period, record,
+         coalesce(json_valid(record) AND json_type(record) = 'OBJECT', false) AS is_object
+  FROM release_records
+), r AS (
+  SELECT *, CASE WHEN is_object AND coalesce(json_type(record, '$.compiledRelease') = 'OBJECT', false)
+                 THEN json_extract(record, '$.compiledRelease') ELSE json(record) END AS c
+  FROM j WHERE is_object
+), k AS (
+  SELECT *, coalesce(nullif(json_extract_string(record, '$.ocid'), ''), nullif(c ->> '$.ocid', ''),
+                     nullif(c ->> '$.id', '')) AS record_id
+  FROM r
+), latest AS (
+  SELECT record_id, arg_max(c, (period, row_pos)) AS c FROM k WHERE record_id IS NOT NULL GROUP BY record_id
+), ps AS (
+  SELECT record_id, c -> '$.parties' AS parties FROM latest
+  WHERE coalesce(json_type(c -> '$.parties') = 'ARRAY', false)
+), pn AS (
+  SELECT record_id, parties, unnest(range(json_array_length(parties)::BIGINT)) AS pi FROM ps
+), e AS (
+  SELECT record_id, 0 AS i, c -> '$.buyer' AS b FROM latest
+  UNION ALL SELECT record_id, 1, c -> '$.tender.procuringEntity' FROM latest
+  UNION ALL
+  SELECT record_id, 2 + pi, parties -> ('$[' || pi || ']') FROM pn
+  WHERE coalesce(json_type(parties -> ('$[' || pi || '].roles')) = 'ARRAY', false)
+    AND list_has_any(json_extract_string(lower((parties -> ('$[' || pi || '].roles'))::VARCHAR), '$[*]'),
+                     ['buyer', 'procuringentity'])
+), o AS (
+  SELECT record_id, i, nullif(b ->> '$.id', '') AS id, nullif(b ->> '$.name', '') AS name,
+         nullif(b ->> '$.identifier.id', '') AS ident
+  FROM e WHERE coalesce(json_type(b) = 'OBJECT', false)
+), d AS (
+  SELECT *, row_number() OVER (PARTITION BY record_id, id, name ORDER BY i) AS first FROM o
+)
+SELECT 'GT-OC-' || upper(substr(sha256('GT|' || record_id), 1, 12)) AS process_id,
+       (row_number() OVER (PARTITION BY record_id ORDER BY i) - 1)::INTEGER AS position,
+       id AS buyer_id_source, name AS buyer_name,
+       coalesce(ident, regexp_extract(id, '([^-]*)$', 1)) AS buyer_tax_id
+FROM d WHERE first = 1
+"""
+
+
 def ocds_award_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Award to item links of awards whose items carry an id."""
     _, c = _latest_canonical(spark, base_dir)
