@@ -739,6 +739,31 @@ def parse_iso_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select("row_pos", "x.field", "x.raw_text", parse_iso_time("x.raw_text").alias("parsed"))
 
 
+# Reference SQL of `parse_iso_times` (DuckDB dialect): the ISO 8601 shape is
+# checked, then the text is cast to an instant (no zone read as UTC).
+PARSE_ISO_TIMES_SQL = r"""
+WITH j AS (
+  SELECT row_pos, record, coalesce(json_valid(record) AND json_type(record) = 'OBJECT', false) AS is_object
+  FROM release_records
+), r AS (
+  SELECT row_pos, CASE WHEN coalesce(json_type(record, '$.compiledRelease') = 'OBJECT', false)
+                       THEN json_extract(record, '$.compiledRelease') ELSE json(record) END AS c
+  FROM j WHERE is_object
+), f AS (
+  SELECT row_pos, 'tender.datePublished' AS field, c ->> '$.tender.datePublished' AS raw_text FROM r
+  UNION ALL SELECT row_pos, 'tender.tenderPeriod.startDate', c ->> '$.tender.tenderPeriod.startDate' FROM r
+  UNION ALL SELECT row_pos, 'tender.tenderPeriod.endDate', c ->> '$.tender.tenderPeriod.endDate' FROM r
+  UNION ALL SELECT row_pos, 'date', c ->> '$.date' FROM r
+), t AS (
+  SELECT *, regexp_replace(raw_text, '^\s+|\s+$', '', 'g') AS v FROM f
+)
+SELECT row_pos, field, raw_text,
+       CASE WHEN regexp_full_match(v, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?([Zz]|[+-]\d{2}:?\d{2})?)?')
+            THEN TRY_CAST(regexp_replace(v, 'z$', 'Z') AS TIMESTAMPTZ) END AS parsed
+FROM t
+"""
+
+
 def payload_hashes(spark: SparkSession, base_dir: str) -> DataFrame:
     """SHA-256 of each valid JSON record in canonical form: keys sorted at
     every level, compact separators, raw UTF-8, numbers as written."""
