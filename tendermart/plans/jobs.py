@@ -535,6 +535,61 @@ def ocds_awards(spark: SparkSession, base_dir: str) -> DataFrame:
                            "currency_code")
 
 
+# Reference SQL of `ocds_awards` (DuckDB dialect): one row per element of
+# the awards, else the contracts, of the latest row of each record; a
+# repeated award id keeps its last element.
+OCDS_AWARDS_SQL = r"""
+WITH j AS (
+  SELECT row_pos, period, record,
+         coalesce(json_valid(record) AND json_type(record) = 'OBJECT', false) AS is_object
+  FROM release_records
+), r AS (
+  SELECT *, CASE WHEN is_object AND coalesce(json_type(record, '$.compiledRelease') = 'OBJECT', false)
+                 THEN json_extract(record, '$.compiledRelease') ELSE json(record) END AS c
+  FROM j WHERE is_object
+), k AS (
+  SELECT *, coalesce(nullif(json_extract_string(record, '$.ocid'), ''), nullif(c ->> '$.ocid', ''),
+                     nullif(c ->> '$.id', '')) AS record_id
+  FROM r
+), latest AS (
+  SELECT record_id, arg_max(c, (period, row_pos)) AS c FROM k WHERE record_id IS NOT NULL GROUP BY record_id
+), sec AS (
+  SELECT record_id,
+         CASE WHEN coalesce(json_type(c -> '$.awards') = 'ARRAY' AND json_array_length(c -> '$.awards') > 0, false)
+              THEN c -> '$.awards' ELSE c -> '$.contracts' END AS s
+  FROM latest
+), sn AS (
+  SELECT record_id, s, unnest(range(json_array_length(s)::BIGINT)) AS pos
+  FROM sec WHERE coalesce(json_type(s) = 'ARRAY', false)
+), x AS (
+  SELECT record_id, pos, s -> ('$[' || pos || ']') AS a FROM sn
+), y AS (
+  SELECT *, coalesce(nullif(a ->> '$.id', ''), nullif(a ->> '$.awardID', '')) AS sid,
+         regexp_replace(coalesce(nullif(a ->> '$.date', ''), nullif(a ->> '$.dateSigned', '')),
+                        '^\s+|\s+$', '', 'g') AS d,
+         a -> '$.value.amount' AS v
+  FROM x
+), z AS (
+  SELECT *, 'GT-OC-AWARD-' || upper(substr(sha256('GT|' || record_id || '|' || coalesce(sid, pos::VARCHAR)), 1, 12))
+              AS award_id
+  FROM y
+), w AS (
+  SELECT *, row_number() OVER (PARTITION BY record_id, award_id ORDER BY pos DESC) AS last FROM z
+)
+SELECT award_id, 'GT-OC-' || upper(substr(sha256('GT|' || record_id), 1, 12)) AS process_id,
+       sid AS source_award_id,
+       CASE WHEN regexp_full_match(d, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?([Zz]|[+-]\d{2}:?\d{2})?)?')
+            THEN TRY_CAST(regexp_replace(d, 'z$', 'Z') AS TIMESTAMPTZ) END AS award_date,
+       CASE WHEN json_type(v) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(v::VARCHAR AS DECIMAL(38, 6))
+            WHEN json_type(v) = 'VARCHAR'
+                 AND regexp_full_match(regexp_replace(v ->> '$', '^\s+|\s+$', '', 'g'),
+                                       '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+            THEN TRY_CAST(regexp_replace(v ->> '$', '^\s+|\s+$', '', 'g') AS DECIMAL(38, 6)) END AS awarded_amount,
+       a ->> '$.value.currency' AS currency_code
+FROM w WHERE last = 1
+"""
+
+
 def ocds_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct items of each record, the first occurrence winning."""
     _, c = _latest_canonical(spark, base_dir)
