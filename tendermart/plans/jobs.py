@@ -528,6 +528,55 @@ def ocds_processes(spark: SparkSession, base_dir: str) -> DataFrame:
                               "currency_code")
 
 
+# Reference SQL of `ocds_processes` (DuckDB dialect); blank text counts as
+# absent when choosing between fields.
+OCDS_PROCESSES_SQL = r"""
+WITH j AS (
+  SELECT row_pos, period, record,
+         coalesce(json_valid(record) AND json_type(record) = 'OBJECT', false) AS is_object
+  FROM release_records
+), r AS (
+  SELECT *, CASE WHEN is_object AND coalesce(json_type(record, '$.compiledRelease') = 'OBJECT', false)
+                 THEN json_extract(record, '$.compiledRelease') ELSE json(record) END AS c
+  FROM j WHERE is_object
+), k AS (
+  SELECT *, coalesce(nullif(json_extract_string(record, '$.ocid'), ''), nullif(c ->> '$.ocid', ''),
+                     nullif(c ->> '$.id', '')) AS record_id
+  FROM r
+), latest AS (
+  SELECT record_id, arg_max(c, (period, row_pos)) AS c FROM k WHERE record_id IS NOT NULL GROUP BY record_id
+), f AS (
+  SELECT record_id, c -> '$.tender' AS t, c -> '$.awards[0]' AS fa FROM latest
+), g AS (
+  SELECT record_id, t, fa,
+         regexp_replace(coalesce(nullif(t ->> '$.datePublished', ''), nullif(t ->> '$.tenderPeriod.startDate', '')),
+                        '^\s+|\s+$', '', 'g') AS pub,
+         regexp_replace(t ->> '$.tenderPeriod.endDate', '^\s+|\s+$', '', 'g') AS clo,
+         t -> '$.value.amount' AS v
+  FROM f
+)
+SELECT 'GT-OC-' || upper(substr(sha256('GT|' || record_id), 1, 12)) AS process_id,
+       record_id AS source_record_id,
+       coalesce(nullif(t ->> '$.id', ''), record_id) AS process_number,
+       coalesce(nullif(t ->> '$.title', ''), nullif(fa ->> '$.title', '')) AS title,
+       coalesce(nullif(t ->> '$.description', ''), nullif(t ->> '$.title', '')) AS description,
+       coalesce(nullif(t ->> '$.procurementMethodDetails', ''), nullif(t ->> '$.procurementMethod', ''))
+         AS procurement_method,
+       CASE WHEN regexp_full_match(pub, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?([Zz]|[+-]\d{2}:?\d{2})?)?')
+            THEN TRY_CAST(regexp_replace(pub, 'z$', 'Z') AS TIMESTAMPTZ) END AS publication_date,
+       CASE WHEN regexp_full_match(clo, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?([Zz]|[+-]\d{2}:?\d{2})?)?')
+            THEN TRY_CAST(regexp_replace(clo, 'z$', 'Z') AS TIMESTAMPTZ) END AS closing_date,
+       CASE WHEN json_type(v) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(v::VARCHAR AS DECIMAL(38, 6))
+            WHEN json_type(v) = 'VARCHAR'
+                 AND regexp_full_match(regexp_replace(v ->> '$', '^\s+|\s+$', '', 'g'),
+                                       '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+            THEN TRY_CAST(regexp_replace(v ->> '$', '^\s+|\s+$', '', 'g') AS DECIMAL(38, 6)) END
+         AS estimated_amount,
+       t ->> '$.value.currency' AS currency_code
+FROM g
+"""
+
+
 def ocds_awards(spark: SparkSession, base_dir: str) -> DataFrame:
     """One award per awards element, or per contract without awards."""
     _, c = _latest_canonical(spark, base_dir)
