@@ -703,6 +703,47 @@ def ocds_award_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return c.award_items().select("award_id", "item_id").distinct()
 
 
+# Reference SQL of `ocds_award_items` (DuckDB dialect).
+OCDS_AWARD_ITEMS_SQL = r"""
+WITH j AS (
+  SELECT row_pos, period, record,
+         coalesce(json_valid(record) AND json_type(record) = 'OBJECT', false) AS is_object
+  FROM release_records
+), r AS (
+  SELECT *, CASE WHEN is_object AND coalesce(json_type(record, '$.compiledRelease') = 'OBJECT', false)
+                 THEN json_extract(record, '$.compiledRelease') ELSE json(record) END AS c
+  FROM j WHERE is_object
+), k AS (
+  SELECT *, coalesce(nullif(json_extract_string(record, '$.ocid'), ''), nullif(c ->> '$.ocid', ''),
+                     nullif(c ->> '$.id', '')) AS record_id
+  FROM r
+), latest AS (
+  SELECT record_id, arg_max(c, (period, row_pos)) AS c FROM k WHERE record_id IS NOT NULL GROUP BY record_id
+), sec AS (
+  SELECT record_id,
+         CASE WHEN coalesce(json_type(c -> '$.awards') = 'ARRAY' AND json_array_length(c -> '$.awards') > 0, false)
+              THEN c -> '$.awards' ELSE c -> '$.contracts' END AS s
+  FROM latest
+), sn AS (
+  SELECT record_id, s, unnest(range(json_array_length(s)::BIGINT)) AS pos
+  FROM sec WHERE coalesce(json_type(s) = 'ARRAY', false)
+), x AS (
+  SELECT record_id, pos, s -> ('$[' || pos || ']') AS a FROM sn
+), y AS (
+  SELECT record_id, a, 'GT-OC-AWARD-' || upper(substr(sha256('GT|' || record_id || '|' || coalesce(
+           nullif(a ->> '$.id', ''), nullif(a ->> '$.awardID', ''), pos::VARCHAR)), 1, 12)) AS award_id
+  FROM x WHERE coalesce(json_type(a -> '$.items') = 'ARRAY', false)
+), it AS (
+  SELECT record_id, award_id, a, unnest(range(json_array_length(a -> '$.items')::BIGINT)) AS ip FROM y
+), ids AS (
+  SELECT record_id, award_id, nullif(a ->> ('$.items[' || ip || '].id'), '') AS item_key FROM it
+)
+SELECT DISTINCT award_id, 'GT-OC-ITEM-' || upper(substr(sha256('GT|' || record_id || '|' || item_key), 1, 12))
+         AS item_id
+FROM ids WHERE item_key IS NOT NULL
+"""
+
+
 def ocds_contract_suppliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Suppliers of each award, contract suppliers added (records with awards)."""
     parsed, c = _latest_canonical(spark, base_dir)
