@@ -777,6 +777,46 @@ def ocds_all_suppliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.dropDuplicates(["process_id", "supplier_id_source", "supplier_tax_id", "supplier_name"]).drop("pos")
 
 
+# Reference SQL of `ocds_all_suppliers` (DuckDB dialect): a supplier's tax
+# id is its own identifier.id, else the text after the last hyphen of its id.
+OCDS_ALL_SUPPLIERS_SQL = r"""
+WITH j AS (
+  SELECT row_pos, period, record,
+         coalesce(json_valid(record) AND json_type(record) = 'OBJECT', false) AS is_object
+  FROM release_records
+), r AS (
+  SELECT *, CASE WHEN is_object AND coalesce(json_type(record, '$.compiledRelease') = 'OBJECT', false)
+                 THEN json_extract(record, '$.compiledRelease') ELSE json(record) END AS c
+  FROM j WHERE is_object
+), k AS (
+  SELECT *, coalesce(nullif(json_extract_string(record, '$.ocid'), ''), nullif(c ->> '$.ocid', ''),
+                     nullif(c ->> '$.id', '')) AS record_id
+  FROM r
+), latest AS (
+  SELECT record_id, arg_max(c, (period, row_pos)) AS c FROM k WHERE record_id IS NOT NULL GROUP BY record_id
+), secs AS (
+  SELECT record_id, c -> '$.awards' AS s FROM latest WHERE coalesce(json_type(c -> '$.awards') = 'ARRAY', false)
+  UNION ALL
+  SELECT record_id, c -> '$.contracts' FROM latest WHERE coalesce(json_type(c -> '$.contracts') = 'ARRAY', false)
+), el AS (
+  SELECT record_id, s, unnest(range(json_array_length(s)::BIGINT)) AS i FROM secs
+), sl AS (
+  SELECT record_id, s -> ('$[' || i || '].suppliers') AS sups FROM el
+), sn AS (
+  SELECT record_id, sups, unnest(range(json_array_length(sups)::BIGINT)) AS si
+  FROM sl WHERE coalesce(json_type(sups) = 'ARRAY', false)
+), sup AS (
+  SELECT record_id, sups ->> ('$[' || si || '].id') AS sid, sups ->> ('$[' || si || '].name') AS sname,
+         sups ->> ('$[' || si || '].identifier.id') AS ident
+  FROM sn
+)
+SELECT DISTINCT 'GT-OC-' || upper(substr(sha256('GT|' || record_id), 1, 12)) AS process_id,
+       sid AS supplier_id_source, sname AS supplier_name,
+       coalesce(nullif(ident, ''), regexp_extract(nullif(sid, ''), '([^-]*)$', 1)) AS supplier_tax_id
+FROM sup
+"""
+
+
 def ocds_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Process status and source status of each record."""
     _, c = _latest_canonical(spark, base_dir)
