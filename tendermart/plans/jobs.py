@@ -645,6 +645,52 @@ def ocds_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return c.items.select("item_id", "process_id", "source_item_id", "item_description", "category_source")
 
 
+# Reference SQL of `ocds_items` (DuckDB dialect): tender items, then each
+# award's, then each contract's; the first occurrence of an item id wins.
+OCDS_ITEMS_SQL = r"""
+WITH j AS (
+  SELECT row_pos, period, record,
+         coalesce(json_valid(record) AND json_type(record) = 'OBJECT', false) AS is_object
+  FROM release_records
+), r AS (
+  SELECT *, CASE WHEN is_object AND coalesce(json_type(record, '$.compiledRelease') = 'OBJECT', false)
+                 THEN json_extract(record, '$.compiledRelease') ELSE json(record) END AS c
+  FROM j WHERE is_object
+), k AS (
+  SELECT *, coalesce(nullif(json_extract_string(record, '$.ocid'), ''), nullif(c ->> '$.ocid', ''),
+                     nullif(c ->> '$.id', '')) AS record_id
+  FROM r
+), latest AS (
+  SELECT record_id, arg_max(c, (period, row_pos)) AS c FROM k WHERE record_id IS NOT NULL GROUP BY record_id
+), owners AS (
+  SELECT record_id, 0 AS sec, 0 AS owner, c -> '$.tender.items' AS items FROM latest
+  UNION ALL
+  SELECT record_id, 1, o, c -> ('$.awards[' || o || '].items') FROM (
+    SELECT record_id, c, unnest(range(json_array_length(c -> '$.awards')::BIGINT)) AS o
+    FROM latest WHERE coalesce(json_type(c -> '$.awards') = 'ARRAY', false))
+  UNION ALL
+  SELECT record_id, 2, o, c -> ('$.contracts[' || o || '].items') FROM (
+    SELECT record_id, c, unnest(range(json_array_length(c -> '$.contracts')::BIGINT)) AS o
+    FROM latest WHERE coalesce(json_type(c -> '$.contracts') = 'ARRAY', false))
+), el AS (
+  SELECT record_id, sec, owner, items, unnest(range(json_array_length(items)::BIGINT)) AS pos
+  FROM owners WHERE coalesce(json_type(items) = 'ARRAY', false)
+), x AS (
+  SELECT record_id, sec, owner, pos, items -> ('$[' || pos || ']') AS it FROM el
+), y AS (
+  SELECT *, 'GT-OC-ITEM-' || upper(substr(sha256('GT|' || record_id || '|' || coalesce(
+           nullif(it ->> '$.id', ''), nullif(it ->> '$.description', ''), pos::VARCHAR)), 1, 12)) AS item_id
+  FROM x
+), z AS (
+  SELECT *, row_number() OVER (PARTITION BY record_id, item_id ORDER BY sec, owner, pos) AS first FROM y
+)
+SELECT item_id, 'GT-OC-' || upper(substr(sha256('GT|' || record_id), 1, 12)) AS process_id,
+       it ->> '$.id' AS source_item_id, it ->> '$.description' AS item_description,
+       it ->> '$.classification.id' AS category_source
+FROM z WHERE first = 1
+"""
+
+
 def ocds_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered distinct buyers of each record."""
     _, c = _latest_canonical(spark, base_dir)
