@@ -801,6 +801,59 @@ def ocds_contract_suppliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return s.select("award_id", "supplier_id_source", "supplier_name", "supplier_tax_id").distinct()
 
 
+# Reference SQL of `ocds_contract_suppliers` (DuckDB dialect): each award's
+# own suppliers plus those of the contracts naming it by awardID.
+OCDS_CONTRACT_SUPPLIERS_SQL = r"""
+WITH j AS (
+  SELECT row_pos, period, record,
+         coalesce(json_valid(record) AND json_type(record) = 'OBJECT', false) AS is_object
+  FROM release_records
+), r AS (
+  SELECT *, CASE WHEN is_object AND coalesce(json_type(record, '$.compiledRelease') = 'OBJECT', false)
+                 THEN json_extract(record, '$.compiledRelease') ELSE json(record) END AS c
+  FROM j WHERE is_object
+), k AS (
+  SELECT *, coalesce(nullif(json_extract_string(record, '$.ocid'), ''), nullif(c ->> '$.ocid', ''),
+                     nullif(c ->> '$.id', '')) AS record_id
+  FROM r
+), latest AS (
+  SELECT record_id, arg_max(c, (period, row_pos)) AS c FROM k WHERE record_id IS NOT NULL GROUP BY record_id
+), aw AS (
+  SELECT record_id, c, unnest(range(json_array_length(c -> '$.awards')::BIGINT)) AS pos
+  FROM latest WHERE coalesce(json_type(c -> '$.awards') = 'ARRAY' AND json_array_length(c -> '$.awards') > 0, false)
+), a AS (
+  SELECT record_id, c, pos, c -> ('$.awards[' || pos || ']') AS e,
+         coalesce(nullif(c ->> ('$.awards[' || pos || '].id'), ''),
+                  nullif(c ->> ('$.awards[' || pos || '].awardID'), '')) AS sid
+  FROM aw
+), ids AS (
+  SELECT record_id, c, e, sid,
+         'GT-OC-AWARD-' || upper(substr(sha256('GT|' || record_id || '|' || coalesce(sid, pos::VARCHAR)), 1, 12))
+           AS award_id
+  FROM a
+), ct AS (
+  SELECT record_id, c -> ('$.contracts[' || cp || ']') AS k
+  FROM (SELECT record_id, c, unnest(range(json_array_length(c -> '$.contracts')::BIGINT)) AS cp
+        FROM latest WHERE coalesce(json_type(c -> '$.contracts') = 'ARRAY', false))
+), lists AS (
+  SELECT award_id, e -> '$.suppliers' AS sups FROM ids
+  UNION ALL
+  SELECT DISTINCT ids.award_id, ct.k -> '$.suppliers'
+  FROM ids JOIN ct ON ct.record_id = ids.record_id AND ids.sid IS NOT NULL AND ct.k ->> '$.awardID' = ids.sid
+), sn AS (
+  SELECT award_id, sups, unnest(range(json_array_length(sups)::BIGINT)) AS si
+  FROM lists WHERE coalesce(json_type(sups) = 'ARRAY', false)
+), sup AS (
+  SELECT award_id, sups ->> ('$[' || si || '].id') AS sid, sups ->> ('$[' || si || '].name') AS sname,
+         sups ->> ('$[' || si || '].identifier.id') AS ident
+  FROM sn
+)
+SELECT DISTINCT award_id, sid AS supplier_id_source, sname AS supplier_name,
+       coalesce(nullif(ident, ''), regexp_extract(nullif(sid, ''), '([^-]*)$', 1)) AS supplier_tax_id
+FROM sup
+"""
+
+
 def ocds_supplier_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legal-type class of every award supplier."""
     _, c = _latest_canonical(spark, base_dir)
