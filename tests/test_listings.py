@@ -7,8 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tendermart.operators.listing import listing_rows_parsed
 from tendermart.sources.listings import extract_listing_rows
+from tendermart.sources.tables import read_table
+from tests.conftest import data_dir
 
 PAGE = """<html><body><table>
 <tr><th>Procedimiento</th><th>Detalle</th><th></th></tr>
@@ -60,3 +64,34 @@ def test_fields_are_parsed_from_cell_text(spark):
     assert second.buyer == "Alcaldía de Prueba Dos"
     assert second.categories == "mobiliario (86606529); seguridad (90972807)"
     assert second.description == "Ingeniería con instalación"
+
+
+def _regex_rows(html):
+    """Result rows found by plain pattern matching: each table row holding a
+    'Más Datos' link, its first two cells with tags removed."""
+    import html as html_lib
+    import re
+
+    out = []
+    for row in re.findall(r"<tr\b.*?</tr>", html or "", flags=re.S | re.I):
+        if not re.search(r"<a\b[^>]*>\s*M[aá]s Datos\s*</a>", row, flags=re.I):
+            continue
+        cells = re.findall(r"<td\b[^>]*>(.*?)</td>", row, flags=re.S | re.I)
+        if len(cells) < 2:
+            continue
+        text = [" ".join(html_lib.unescape(re.sub(r"<[^>]+>", " ", c)).split()) for c in cells[:2]]
+        out.append(tuple(text))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_extraction_matches_pattern_matching_on_saved_pages(spark, folder):
+    pages = read_table(spark, data_dir(folder), "listing_pages")
+    got = {}
+    for r in extract_listing_rows(pages).collect():
+        got[(r.page_id, r.row_index)] = (" ".join(r.heading_text.split()), " ".join(r.detail_text.split()))
+    want = {}
+    for p in pages.select("page_id", "html").collect():
+        for i, row in enumerate(_regex_rows(p.html), start=1):
+            want[(p.page_id, i)] = row
+    assert got == want
