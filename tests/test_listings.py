@@ -95,3 +95,44 @@ def test_extraction_matches_pattern_matching_on_saved_pages(spark, folder):
         for i, row in enumerate(_regex_rows(p.html), start=1):
             want[(p.page_id, i)] = row
     assert got == want
+
+
+_LABELS = r"(?:Estado|C[oó]digo SIGAF|Publicaci[oó]n|Cierre|[UÚ]ltima Actualizaci[oó]n):"
+_WHEN = r"\d{1,2}/\d{1,2}/\d{4}(?: \d{1,2}:\d{2}(?::\d{2})? ?[AaPp]\.? ?[Mm]\.?)?"
+
+
+def _py_fields(heading, detail):
+    """The listing field rules written directly in Python."""
+    import re
+
+    head = " ".join(heading.split())
+    m = re.search(r"^(.*?)\s*(\d+/\d{4})$", head)
+    ptype, number = (m.group(1).strip() or None, m.group(2)) if m else (head or None, None)
+    text = " ".join(detail.split())
+
+    def between(start, stop):
+        m = re.search(start + r"\s*(.*?)\s*(?=" + stop + r")", text)
+        return m.group(1).strip() if m else None
+
+    status = between(r"Estado:", r"C[oó]digo SIGAF:")
+    ref = between(r"C[oó]digo SIGAF:", r"Publicaci[oó]n:")
+    ref = None if ref in (None, "", "#") else ref
+
+    def when(label):
+        m = re.search(label + r"\s*(" + _WHEN + ")", text)
+        return m.group(1).strip() if m else None
+
+    upd = re.search(r"[UÚ]ltima Actualizaci[oó]n:\s*" + _WHEN + r"\s*(.*?)(?: - |$)", text)
+    return (ptype, number, status or None, ref, when(r"Publicaci[oó]n:"), when(r"Cierre:"),
+            when(r"[UÚ]ltima Actualizaci[oó]n:"), upd.group(1).strip() if upd else None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fields_match_python_rules_on_saved_pages(spark, folder):
+    rows = extract_listing_rows(read_table(spark, data_dir(folder), "listing_pages"))
+    parsed = listing_rows_parsed(rows).collect()
+    assert parsed
+    for r in parsed:
+        got = (r.procedure_type, r.procedure_number, r.status, r.reference_code, r.publication_text,
+               r.closing_text, r.update_text, r.buyer)
+        assert got == _py_fields(r.heading_text, r.detail_text), (r.heading_text, r.detail_text)
