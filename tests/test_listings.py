@@ -136,3 +136,37 @@ def test_fields_match_python_rules_on_saved_pages(spark, folder):
         got = (r.procedure_type, r.procedure_number, r.status, r.reference_code, r.publication_text,
                r.closing_text, r.update_text, r.buyer)
         assert got == _py_fields(r.heading_text, r.detail_text), (r.heading_text, r.detail_text)
+
+
+def _py_categories(detail, buyer_end_text):
+    import re
+
+    text = " ".join(detail.split())
+    idx = text.find(" - ", text.find(buyer_end_text) if buyer_end_text else 0)
+    if idx < 0:
+        return None, None
+    block = text[idx + 3:]
+    parts = re.findall(r".*?\(\d{8}\)", block)
+    if not parts:
+        return None, block.strip() or None
+    cats = [p.strip().lstrip(",").strip() for p in parts]
+    rest = block[sum(len(p) for p in parts):].strip()
+    return "; ".join(cats), rest or None
+
+
+def _py_record_key(r):
+    if r.reference_code:
+        return r.reference_code
+    parts = [r.procedure_type or "", r.procedure_number or "", (r.buyer or "")[:30]]
+    return "-".join(parts).strip("-") or None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_categories_and_keys_match_python_rules(spark, folder):
+    rows = extract_listing_rows(read_table(spark, data_dir(folder), "listing_pages"))
+    for r in listing_rows_parsed(rows).collect():
+        anchor = None
+        if r.update_text:
+            anchor = r.update_text
+        assert (r.categories, r.description) == _py_categories(r.detail_text, anchor), r.detail_text
+        assert r.record_key == _py_record_key(r), r
