@@ -170,3 +170,50 @@ def test_categories_and_keys_match_python_rules(spark, folder):
             anchor = r.update_text
         assert (r.categories, r.description) == _py_categories(r.detail_text, anchor), r.detail_text
         assert r.record_key == _py_record_key(r), r
+
+
+def _py_listing_time(text):
+    import re
+
+    if text is None:
+        return None
+    t = " ".join(text.split())
+    try:
+        m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})", t)
+        if m:
+            d, mo, y = map(int, m.groups())
+            return dt.datetime(y, mo, d)
+        m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)", t)
+        if m:
+            d, mo, y, h, mi, s = map(int, m.groups()[:6])
+            if not 1 <= h <= 12:
+                return None
+            h = h % 12 + (12 if m.group(7) == "PM" else 0)
+            return dt.datetime(y, mo, d, h, mi, s)
+    except ValueError:
+        return None
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_listing_times_match_python_rules(spark, folder):
+    from tendermart.plans.jobs import parse_listing_times
+
+    rows = parse_listing_times(spark, data_dir(folder)).collect()
+    assert rows
+    for r in rows:
+        got = r.parsed.replace(tzinfo=None) if r.parsed is not None else None
+        assert got == _py_listing_time(r.raw_text), (r.raw_text, r.parsed)
+
+
+def test_mapped_status_uses_the_source_map(spark):
+    from tendermart.plans.jobs import mapped_status_job
+
+    base = data_dir("sf0.01")
+    cat = read_table(spark, base, "source_catalog").where("source_key = 'ni_listing'").first()
+    table = {}
+    for e in cat.status_map or []:
+        table[" ".join((e.source_text or "").split()).lower()] = e.status
+    for r in mapped_status_job(spark, base).collect():
+        key = r.source_status.strip().lower() if r.source_status and r.source_status.strip() else None
+        assert r.process_status == (table.get(key) if key is not None else None), r
