@@ -187,6 +187,35 @@ def supplier_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("total") != 0, (F.col("s") / F.col("total")).cast("double")).alias("top_share"))
 
 
+def award_lead_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from a process's publication to each of its awards, per country,
+    buyer and award year: how many awards carry both dates, how many are
+    dated before their publication (a data-quality error, left out of the
+    figures), and the mean and approximate median lead time of the rest.
+
+    Slow awarding and awards that precede their own call are standard
+    warning signs in procurement monitoring. Every figure is a combinable
+    aggregate, so a buyer holding a large share of the awards is reduced
+    partially on each executor before the shuffle."""
+    m = _mart(spark, base_dir)
+    a = m.awards.select("award_id", "process_id", "award_date")
+    p = m.processes.select("process_id", "country_code", "publication_date")
+    buyers = m.process_buyers.join(
+        m.buyers.select(F.col("entity_id").alias("buyer_id"), F.col("entity_key").alias("buyer_key")), "buyer_id")
+    days = (F.unix_micros("award_date") - F.unix_micros("publication_date")) / F.lit(86400e6)
+    dated = a.join(p, "process_id").where(F.col("award_date").isNotNull() & F.col("publication_date").isNotNull())
+    dated = dated.select("award_id", "process_id", "country_code", "award_date", days.alias("days"))
+    per_buyer = dated.join(buyers.select("process_id", "buyer_key"), "process_id").dropDuplicates(
+        ["award_id", "buyer_key"])
+    ok = F.when(F.col("days") >= 0, F.col("days"))
+    return per_buyer.groupBy("country_code", "buyer_key", F.year("award_date").alias("award_year")).agg(
+        F.count(F.lit(1)).alias("awards_dated"),
+        F.count_if(F.col("days") < 0).alias("before_publication"),
+        F.avg(ok).alias("mean_days"),
+        F.percentile_approx(ok, 0.5, 10000).alias("median_days"),
+    )
+
+
 # --- mart views and maintenance --------------------------------------------------------------
 
 

@@ -39,3 +39,34 @@ def test_repeated_process_ids_flag_every_copy(spark, folder):
             want[pid] += k
     got = Counter(r.process_id for r in reports.check_duplicates(spark, base).collect())
     assert got == want
+
+
+def test_award_lead_times_match_python(spark):
+    import statistics
+    from collections import defaultdict
+
+    base = data_dir("sf0.001")
+    m = mart_for(spark, base)
+    pub = {r.process_id: (r.country_code, r.publication_date) for r in m.processes.collect()}
+    keys = {r.entity_id: r.entity_key for r in m.buyers.collect()}
+    buyers = defaultdict(set)
+    for r in m.process_buyers.collect():
+        buyers[r.process_id].add(keys[r.buyer_id])
+    groups = defaultdict(list)
+    for a in m.awards.select("award_id", "process_id", "award_date").distinct().collect():
+        country, p = pub.get(a.process_id, (None, None))
+        if a.award_date is None or p is None:
+            continue
+        for b in buyers.get(a.process_id, ()):
+            groups[(country, b, a.award_date.year)].append((a.award_date - p).total_seconds() / 86400)
+    got = {(r.country_code, r.buyer_key, r.award_year): r for r in reports.award_lead_times(spark, base).collect()}
+    assert got.keys() == groups.keys()
+    for k, days in groups.items():
+        r, ok = got[k], sorted(d for d in days if d >= 0)
+        assert (r.awards_dated, r.before_publication) == (len(days), len(days) - len(ok))
+        if ok:
+            assert abs(r.mean_days - statistics.fmean(ok)) < 1e-6
+            assert any(abs(r.median_days - d) < 1e-9 for d in ok)
+            assert ok[(len(ok) - 1) // 2] - 1e-9 <= r.median_days <= ok[len(ok) // 2] + 1e-9
+        else:
+            assert r.mean_days is None and r.median_days is None
