@@ -70,3 +70,32 @@ def test_award_lead_times_match_python(spark):
             assert ok[(len(ok) - 1) // 2] - 1e-9 <= r.median_days <= ok[len(ok) // 2] + 1e-9
         else:
             assert r.mean_days is None and r.median_days is None
+
+
+CURRENCIES = {"CRC", "USD", "EUR", "GTQ", "HNL", "SVC", "NIO", "PAB"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_date_order_and_currency_rules(spark, folder):
+    base = data_dir(folder)
+    canon = mart_for(spark, base).canon
+    dates, money = Counter(), Counter()
+
+    def currency(pid, aid, amount, code):
+        if code is not None and code.upper() not in CURRENCIES:
+            money[(pid, aid, "INVALID_CURRENCY_CODE", "WARNING", "currency_code")] += 1
+        if amount is not None and (code is None or not code.strip()):
+            money[(pid, aid, "MISSING_CURRENCY_WITH_AMOUNT", "ERROR", "currency_code")] += 1
+
+    for p in canon.processes.select("process_id", "publication_date", "closing_date", "estimated_amount",
+                                    "currency_code").collect():
+        if p.publication_date and p.closing_date and p.closing_date < p.publication_date:
+            dates[(p.process_id, None, "CLOSING_BEFORE_PUBLICATION", "ERROR", "closing_date")] += 1
+        currency(p.process_id, None, p.estimated_amount, p.currency_code)
+    for a in canon.awards.select("process_id", "award_id", "publication_date", "award_date", "awarded_amount",
+                                 "currency_code").collect():
+        if a.publication_date and a.award_date and a.award_date < a.publication_date:
+            dates[(a.process_id, a.award_id, "AWARD_BEFORE_PUBLICATION", "ERROR", "award_date")] += 1
+        currency(a.process_id, a.award_id, a.awarded_amount, a.currency_code)
+    assert Counter(tuple(r) for r in reports.check_date_order(spark, base).collect()) == dates
+    assert Counter(tuple(r) for r in reports.check_currency(spark, base).collect()) == money
