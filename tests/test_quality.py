@@ -99,3 +99,37 @@ def test_date_order_and_currency_rules(spark, folder):
         currency(a.process_id, a.award_id, a.awarded_amount, a.currency_code)
     assert Counter(tuple(r) for r in reports.check_date_order(spark, base).collect()) == dates
     assert Counter(tuple(r) for r in reports.check_currency(spark, base).collect()) == money
+
+
+REQUIRED = [("process_number", "MISSING_PROCESS_NUMBER"), ("title", "MISSING_TITLE"),
+            ("buyer_name", "MISSING_BUYER_NAME"), ("buyer_tax_id", "MISSING_BUYER_TAX_ID"),
+            ("procurement_method", "MISSING_PROCUREMENT_METHOD"), ("process_status", "MISSING_PROCESS_STATUS"),
+            ("publication_date", "MISSING_PUBLICATION_DATE")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_required_fields_and_status_roll_up(spark, folder):
+    base = data_dir(folder)
+    m = mart_for(spark, base)
+    want = Counter()
+    for p in m.canon.processes.select("process_id", *[f for f, _ in REQUIRED]).collect():
+        for field, code in REQUIRED:
+            v = p[field]
+            if v is None or (isinstance(v, str) and not v.strip()):
+                want[(p.process_id, None, code, "WARNING", field)] += 1
+    assert Counter(tuple(r) for r in reports.check_required(spark, base).collect()) == want
+
+    issues = {}
+    for i in m.issues.select("cand_id", "severity", "issue_code", "field_name").collect():
+        issues.setdefault(i.cand_id, []).append(i)
+    for c in m.candidates.select("cand_id", "data_quality_status", "normalisation_status",
+                                 "missing_fields").collect():
+        mine = issues.get(c.cand_id, [])
+        if any(i.severity == "ERROR" for i in mine):
+            status = ("INVALID", "REVIEW_REQUIRED")
+        elif mine:
+            status = ("PARTIAL", "PROCESSED")
+        else:
+            status = ("COMPLETE", "PROCESSED")
+        assert (c.data_quality_status, c.normalisation_status) == status
+        assert list(c.missing_fields) == sorted({i.field_name for i in mine if i.issue_code.startswith("MISSING_")})
