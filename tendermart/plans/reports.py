@@ -184,7 +184,7 @@ def supplier_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     return totals.join(top.select("buyer_key", "currency_code", F.col("supplier_key").alias("top_supplier_key"),
                                   "s"), ["buyer_key", "currency_code"], "left").select(
         "buyer_key", "currency_code", F.col("total").cast("decimal(38,6)").alias("total"), "top_supplier_key",
-        F.when(F.col("total") != 0, (F.col("s") / F.col("total")).cast("double")).alias("top_share"))
+        F.when(F.col("total") != 0, F.col("s").cast("double") / F.col("total").cast("double")).alias("top_share"))
 
 
 def award_lead_times(spark: SparkSession, base_dir: str) -> DataFrame:
