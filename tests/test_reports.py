@@ -85,3 +85,31 @@ def test_coverage_process_stats(spark, folder):
                                                r.complete_count, r.partial_count, r.undated_count)
            for r in reports.coverage_process_stats(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_spend_ranking_totals(spark, folder):
+    base = data_dir(folder)
+    m = mart_for(spark, base)
+    bkey = {r.entity_id: r.entity_key for r in m.buyers.collect()}
+    skey = {r.entity_id: r.entity_key for r in m.suppliers.collect()}
+    parties = defaultdict(set)
+    awards = {a.award_id: a for a in _money_awards(m)}
+    by_process = defaultdict(list)
+    for a in awards.values():
+        by_process[a.process_id].append(a.award_id)
+    for r in m.process_buyers.collect():
+        for aid in by_process.get(r.process_id, ()):
+            parties[aid].add(("BUYER", bkey[r.buyer_id]))
+    for r in m.award_suppliers.collect():
+        if r.award_id in awards:
+            parties[r.award_id].add(("SUPPLIER", skey[r.supplier_id]))
+    total, count = defaultdict(Decimal), defaultdict(int)
+    for aid, ps in parties.items():
+        for kind, key in ps:
+            k = (kind, key, awards[aid].currency_code)
+            total[k] += awards[aid].awarded_amount
+            count[k] += 1
+    got = {(r.party_kind, r.entity_key, r.currency_code): (r.total_awarded, r.award_count)
+           for r in reports.spend_ranking(spark, base).collect()}
+    assert got == {k: (total[k], count[k]) for k in total}
