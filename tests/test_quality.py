@@ -133,3 +133,17 @@ def test_required_fields_and_status_roll_up(spark, folder):
             status = ("COMPLETE", "PROCESSED")
         assert (c.data_quality_status, c.normalisation_status) == status
         assert list(c.missing_fields) == sorted({i.field_name for i in mine if i.issue_code.startswith("MISSING_")})
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_unparseable_dates_are_errors(spark, folder):
+    base = data_dir(folder)
+    canon = mart_for(spark, base).canon
+    fields = ("publication_date", "closing_date", "source_last_modified_at")
+    want = Counter()
+    for p in canon.processes.select("process_id", "raw", *fields).collect():
+        for f in fields:
+            raw = p.raw[f] if p.raw is not None else None
+            if raw is not None and raw.strip() and p[f] is None:
+                want[(p.process_id, None, "UNPARSEABLE_DATE", "ERROR", f)] += 1
+    assert Counter(tuple(r) for r in reports.check_unparseable_dates(spark, base).collect()) == want
