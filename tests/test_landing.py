@@ -55,3 +55,40 @@ def test_row_numbers_are_gapless_per_file(spark, folder):
             numbered = sorted(got[(ds, period)])
             assert [n for n, _ in numbered] == list(range(1, len(positions) + 1))
             assert [p for _, p in numbered] == sorted(positions)
+
+
+def test_manifest_counts_rows_and_hashes_content_not_layout(spark, tmp_path):
+    base = data_dir("sf0.001")
+    names = ("award_lines", "notices", "institutions", "supplier_registry", "release_records", "source_catalog",
+             "run_history")
+    copy = tmp_path / "reshuffled"
+    for name in names:
+        df = read_table(spark, base, name)
+        # The same rows in another physical order and split.
+        df.repartition(5).orderBy(df.columns[0], ascending=False).write.parquet(str(copy / f"{name}.parquet"))
+    first = {(r.dataset, r.period): (r.row_count, r.content_sha256)
+             for r in landing.raw_file_manifest(spark, base).collect()}
+    second = {(r.dataset, r.period): (r.row_count, r.content_sha256)
+              for r in landing.raw_file_manifest(spark, str(copy)).collect()}
+    assert first == second
+    counts = defaultdict(int)
+    for r in read_table(spark, base, "award_lines").select("period").collect():
+        counts[r.period] += 1
+    assert {p: first[("award_lines", p)][0] for p in counts} == dict(counts)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_raw_payloads_round_trip_to_the_source_rows(spark, folder):
+    import json
+
+    base = data_dir(folder)
+    rows = landing.land_raw_rows(spark, base).where("dataset = 'award_lines'").collect()
+    src = read_table(spark, base, "award_lines")
+    cols = [c for c in src.columns if c not in ("period", "row_pos")]
+    want = defaultdict(int)
+    for r in src.collect():
+        want[json.dumps({c: r[c] for c in cols}, sort_keys=True)] += 1
+    got = defaultdict(int)
+    for r in rows:
+        got[json.dumps(json.loads(r.payload), sort_keys=True)] += 1
+    assert got == want
