@@ -61,9 +61,11 @@ def upsert_headers(processes: DataFrame) -> DataFrame:
 
 
 def in_winning_run(children: DataFrame, wins: DataFrame) -> DataFrame:
-    w = wins.select(F.col("process_id").alias("_p"), F.col("win_period").alias("_wp"))
-    return children.join(w, (children["process_id"] == w["_p"]) & (children["period"] == w["_wp"]),
-                         "left_semi")
+    """Children of each process's winning candidate only: a process repeated
+    within its latest run (a listing row seen on several snapshots) takes
+    the children of its last candidate, as its header does."""
+    w = wins.select(F.col("win_cand").alias("_wc"))
+    return children.join(w, children["cand_id"] == w["_wc"], "left_semi")
 
 
 def replace_children(canon: Canonical, wins: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -113,3 +113,27 @@ def test_spend_ranking_totals(spark, folder):
     got = {(r.party_kind, r.entity_key, r.currency_code): (r.total_awarded, r.award_count)
            for r in reports.spend_ranking(spark, base).collect()}
     assert got == {k: (total[k], count[k]) for k in total}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_upsert_keeps_the_latest_candidate_and_its_children(spark, folder):
+    base = data_dir(folder)
+    m = mart_for(spark, base)
+    best = {}
+    for c in m.candidates.select("process_id", "cand_id", "period", "_ord", "process_status", "title",
+                                 "estimated_amount", "data_quality_status").collect():
+        k = (c.period, tuple(c._ord))
+        if c.process_id not in best or best[c.process_id][0] < k:
+            best[c.process_id] = (k, c)
+    got = {r.process_id: tuple(r) for r in reports.upsert_processes(spark, base).collect()}
+    want = {pid: (pid, c.period, c.process_status, c.title, c.estimated_amount, c.data_quality_status)
+            for pid, (_, c) in best.items()}
+    assert got == want
+    winners = {c.cand_id for _, c in best.values()}
+    items = defaultdict(set)
+    for i in m.canon.items.select("cand_id", "process_id", "item_id").collect():
+        if i.cand_id in winners:
+            items[i.process_id].add(i.item_id)
+    counts = {(r.process_id, r.child_kind): r.child_count for r in reports.replace_children(spark, base).collect()}
+    for pid in best:
+        assert counts[(pid, "ITEM")] == len(items.get(pid, ())), pid
