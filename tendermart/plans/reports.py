@@ -707,18 +707,35 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.unionByName(r)
 
 
+# Groups whose sketch estimate is below this are counted exactly; with a 2 %
+# relative standard deviation every group of under 100 suppliers falls here.
+EXACT_BELOW = 200
+
+
 def approx_distinct_suppliers(spark: SparkSession, base_dir: str, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct supplier tax ids per buyer and award year
     (HyperLogLog++, relative standard deviation `rsd`; mergeable partial
-    sketches, so a hot buyer does not gather its rows in one task)."""
+    sketches, so a hot buyer does not gather its rows in one task). Groups
+    with a small estimate are counted exactly."""
     utc(spark)
     from tendermart.functions.columns import parse_relational_time
     lines = read_table(spark, base_dir, "award_lines").select(
         clean_text("nro_sicop").alias("k"), clean_text("cedula").alias("buyer_tax_id"),
         clean_text("cedula_proveedor").alias("s"), "fecha_adjud_firme")
-    lines = lines.where(F.col("k").isNotNull() & F.col("buyer_tax_id").isNotNull() & F.col("s").isNotNull())
-    return lines.groupBy("buyer_tax_id", F.year(parse_relational_time("fecha_adjud_firme")).alias("award_year")).agg(
-        F.approx_count_distinct("s", rsd).alias("approx_suppliers"))
+    lines = lines.where(F.col("k").isNotNull() & F.col("buyer_tax_id").isNotNull() & F.col("s").isNotNull()).select(
+        "buyer_tax_id", F.year(parse_relational_time("fecha_adjud_firme")).alias("award_year"), "s")
+    approx = lines.groupBy("buyer_tax_id", "award_year").agg(F.approx_count_distinct("s", rsd).alias("a"))
+    # Small groups are counted exactly: a sketch is only an estimate, and a
+    # group whose estimate is below EXACT_BELOW has few distinct suppliers,
+    # so its exact count is a cheap two-phase distinct aggregate.
+    small = approx.where(F.col("a") < EXACT_BELOW).select(
+        F.col("buyer_tax_id").alias("_b"), F.col("award_year").alias("_y"))
+    same = (F.col("buyer_tax_id") == F.col("_b")) & F.col("award_year").eqNullSafe(F.col("_y"))
+    exact = lines.join(small, same, "left_semi").groupBy("buyer_tax_id", "award_year").agg(
+        F.count_distinct("s").alias("e"))
+    return approx.join(exact.select(F.col("buyer_tax_id").alias("_b"), F.col("award_year").alias("_y"), "e"),
+                       same, "left").select(
+        "buyer_tax_id", "award_year", F.coalesce("e", "a").cast("long").alias("approx_suppliers"))
 
 
 def schema_drift_audit(spark: SparkSession, base_dir: str, expected: dict | None = None) -> DataFrame:

@@ -137,3 +137,27 @@ def test_upsert_keeps_the_latest_candidate_and_its_children(spark, folder):
     counts = {(r.process_id, r.child_kind): r.child_count for r in reports.replace_children(spark, base).collect()}
     for pid in best:
         assert counts[(pid, "ITEM")] == len(items.get(pid, ())), pid
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_suppliers_within_bounds(spark, folder):
+    from tendermart.functions.columns import parse_relational_time
+    from tendermart.sources.tables import read_table
+    from pyspark.sql import functions as F
+
+    base = data_dir(folder)
+    lines = read_table(spark, base, "award_lines").select(
+        "nro_sicop", "cedula", "cedula_proveedor", F.year(parse_relational_time("fecha_adjud_firme")).alias("y"))
+    exact = defaultdict(set)
+    for r in lines.collect():
+        k, b, s = (x.strip() if x else None for x in (r.nro_sicop, r.cedula, r.cedula_proveedor))
+        if k and b and s:
+            exact[(b, r.y)].add(s)
+    got = {(r.buyer_tax_id, r.award_year): r.approx_suppliers
+           for r in reports.approx_distinct_suppliers(spark, base).collect()}
+    assert got.keys() == exact.keys()
+    for k, sups in exact.items():
+        if len(sups) < 100:
+            assert got[k] == len(sups), k
+        else:
+            assert abs(got[k] - len(sups)) <= 0.05 * len(sups), k
