@@ -161,3 +161,22 @@ def test_approx_distinct_suppliers_within_bounds(spark, folder):
             assert got[k] == len(sups), k
         else:
             assert abs(got[k] - len(sups)) <= 0.05 * len(sups), k
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_coverage_party_counts(spark, folder):
+    base = data_dir(folder)
+    m = mart_for(spark, base)
+    src = {p.process_id: (p.country_code, p.source_system) for p in m.processes.collect()}
+    award_src = {a.award_id: src[a.process_id] for a in m.awards.collect() if a.process_id in src}
+    buyers, suppliers = defaultdict(set), defaultdict(set)
+    for r in m.process_buyers.collect():
+        if r.process_id in src:
+            buyers[src[r.process_id]].add(r.buyer_id)
+    for r in m.award_suppliers.collect():
+        if r.award_id in award_src:
+            suppliers[award_src[r.award_id]].add(r.supplier_id)
+    want = {k: (len(buyers[k]), len(suppliers[k])) for k in set(src.values())}
+    got = {(r.country_code, r.source_system): (r.buyer_count, r.supplier_count)
+           for r in reports.coverage_party_counts(spark, base).collect()}
+    assert got == want
