@@ -79,8 +79,8 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, usable: Column | bool = True,
                        sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn the languages in `lang` from at most `sample` usable documents each.
-    Rows without language, text or doc_id teach nothing. The sampled texts are
-    counted in Spark; one row of trigram counts per language and task comes back."""
+    Rows without language, text or doc_id teach nothing. One task counts a language's
+    sample, and one row of trigram counts per language comes back."""
     usable = usable if isinstance(usable, Column) else F.lit(usable)
     known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -88,18 +88,15 @@ def fit_language_model(docs: DataFrame, usable: Column | bool = True,
     chosen = known.select("lang", "doc_id", "text").join(F.broadcast(ids.select("lang", "doc_id").distinct()),
                                                          ["lang", "doc_id"])
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                counts = trigram_counts(text)
-                totals[lang] = totals.get(lang, 0) + counts / max(1, counts.sum())
-        yield pd.DataFrame({"lang": list(totals), "counts": [x.astype("<f4").tobytes() for x in totals.values()]})
-
-    merged: dict[str, np.ndarray] = {}
-    for row in chosen.select("lang", "text").mapInPandas(count, "lang string, counts binary").coalesce(32).toLocalIterator():
-        merged[row.lang] = merged.get(row.lang, 0) + np.frombuffer(row.counts, "<f4").astype(float)
-    return LanguageModel.from_counts(merged)
+    def count(texts: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(BUCKETS)
+        for text in texts["text"]:
+            counts = trigram_counts(text)
+            total += counts / max(1, counts.sum())
+        return pd.DataFrame({"lang": texts["lang"].iloc[:1], "counts": [total.tobytes()]})
+
+    counted = chosen.select("lang", "text").groupBy("lang").applyInPandas(count, "lang string, counts binary")
+    return LanguageModel.from_counts({row.lang: np.frombuffer(row.counts) for row in counted.collect()})
 
 
 def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
