@@ -23,6 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendermart.llm.batches import in_small_batches
 from tendermart.sources.tables import table_path
 
 # The split pattern published with the rank files; pieces are encoded separately.
@@ -190,7 +191,7 @@ def encode(df: DataFrame, text: str = "text", ids: str = "token_ids", tokenizer_
         for texts in batches:
             yield pd.Series([np.array(codec.encode(t), "<u4").tobytes() if t else b"" for t in texts], dtype=object)
 
-    return df.withColumn(ids, encode_texts(F.col(text)))
+    return in_small_batches(df).withColumn(ids, encode_texts(F.col(text)))
 
 
 def decode(df: DataFrame, ids: str = "token_ids", decoded: str = "decoded", tokenizer_dir: str | None = None,
@@ -205,7 +206,7 @@ def decode(df: DataFrame, ids: str = "token_ids", decoded: str = "decoded", toke
             yield pd.Series([codec.decode(np.frombuffer(p, "<u4").tolist()) if p else b"" for p in packed],
                             dtype=object)
 
-    return df.withColumn(decoded, decode_ids(F.col(ids)))
+    return in_small_batches(df).withColumn(decoded, decode_ids(F.col(ids)))
 
 
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tendermart.llm.batches import in_small_batches
 from tendermart.sources.tables import table_path
 
 UNKNOWN = "und"
@@ -108,7 +109,7 @@ def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> Da
         for texts in batches:
             yield pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return (df.withColumn("_language", identify(F.col(text)))
+    return (in_small_batches(df).withColumn("_language", identify(F.col(text)))
             .withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")})
             .withColumn("ambiguous", F.col("score") < AMBIGUOUS_BELOW).drop("_language"))
 

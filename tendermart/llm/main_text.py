@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendermart.llm.batches import in_small_batches
 from tendermart.sources.tables import table_path
 
 # Pages that the weights are learned from, and the longest that is used.
@@ -180,7 +181,7 @@ def with_main_text(pages: DataFrame, weights: dict[str, float], html: str = "htm
         for batch in batches:
             yield pd.Series([main_text(page, weights) for page in batch], dtype=object)
 
-    return pages.withColumn(out, extract(F.col(html)))
+    return in_small_batches(pages).withColumn(out, extract(F.col(html)))
 
 
 def main_text_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendermart.llm.batches import in_small_batches
 from tendermart.llm.components import connected_components
 from tendermart.sources.tables import table_path
 from tendermart.storage import Workspace
@@ -56,7 +57,7 @@ def with_fingerprint(df: DataFrame, text: str = "text", out: str = "fingerprint"
         for texts in batches:
             yield pd.Series(np.array([simhash(t, words) for t in texts], np.uint64).view(np.int64))
 
-    return df.withColumn(out, fingerprint(F.col(text)))
+    return in_small_batches(df).withColumn(out, fingerprint(F.col(text)))
 
 
 def _widths(distance: int) -> list[int]:
