@@ -34,44 +34,52 @@ class ListingSource:
                    row["url_template"])
 
 
-# Label patterns of the detail cell; accents in labels are optional.
-_DATE = r"\d{2}/\d{2}/\d{4}"
-_DATE_TIME = _DATE + r"(?:\s+\d{1,2}:\d{2}:\d{2}\s*[AP]M)?"
-_STATUS = r"(?s)Estado:\s*(.+?)\s*C[oó]digo SIGAF:"
-_CODE = r"(?s)C[oó]digo SIGAF:\s*(.+?)\s*Publicaci[oó]n:"
-_PUBLICATION = r"Publicaci[oó]n:\s*(" + _DATE + ")"
-_CLOSING = r"Cierre:\s*(" + _DATE_TIME + ")"
-_UPDATE = r"[UÚ]ltima Actualizaci[oó]n:\s*(" + _DATE_TIME + ")"
-_REMAINDER = r"(?s)[UÚ]ltima Actualizaci[oó]n:\s*" + _DATE_TIME + r"\s*(.+)"
-_HEADING = r"(?s)^(.*?)\s+(\d+/\d{4})$"
-_CATEGORY = r"(?s)(.*?)\((\d{8})\)"
+# Labels of the detail cell, in order and without their accents.
+_LABELS = ("Estado", "Codigo SIGAF", "Publicacion", "Cierre", "Ultima Actualizacion")
+_ANY_LABEL = r"(Estado|C[oó]digo SIGAF|Publicaci[oó]n|Cierre|[UÚ]ltima Actualizaci[oó]n):"
+_DAY = r"^\s*(\d\d/\d\d/\d{4})"
+_MOMENT = r"^\s*(\d\d/\d\d/\d{4}(?:\s+\d\d?(?::\d\d){2}\s*[AP]M)?)"
+# Where a category's code, eight digits in brackets, has just ended.
+_AFTER_CODE = r"(?<=\(\d{8}\))"
+_CODE_CHARS = 10
 
 
-def _extract(c: Column, pattern: str) -> Column:
-    return clean_text(F.nullif(F.regexp_extract(c, pattern, 1), F.lit("")))
+def _labelled(detail: Column) -> dict[str, Column]:
+    """The text after each label, up to the next one; the last keeps all that follows."""
+    pieces = F.split(detail, _ANY_LABEL, len(_LABELS) + 1)
+    names = F.slice(F.regexp_extract_all(detail, F.lit(_ANY_LABEL), 1), 1, len(_LABELS))
+    names = F.transform(names, lambda name: F.translate(name, "óÚ", "oU"))
+    return {label: F.when(F.array_contains(names, label), F.get(pieces, F.array_position(names, label).cast("int")))
+            for label in _LABELS}
 
 
 def parse_listing_fields(rows: DataFrame) -> DataFrame:
     """Adds procedure_type, procedure_number, status, reference_code,
     publication_text, closing_text, update_text, buyer and block to listing
     rows (heading_text, detail_text)."""
-    h = F.col("heading_text")
-    d = F.col("detail_text")
-    remainder = _extract(d, _REMAINDER)
-    parts = F.split(remainder, " - ", 2)
-    code = _extract(d, _CODE)
+    heading = F.col("heading_text")
+    last_word = F.element_at(F.split(heading, r"\s+"), -1)
+    numbered = last_word.rlike(r"^\d+/\d{4}$") & (F.length(last_word) < F.length(heading))
+    before = F.regexp_replace(F.left(heading, F.length(heading) - F.length(last_word)), r"\s+$", "")
+    status, code, published, closing, updated = _labelled(F.col("detail_text")).values()
+
+    def leading(text: Column, pattern: str) -> Column:
+        return clean_text(F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")))
+
+    update_text = leading(updated, _MOMENT)
+    rest = F.when(update_text.isNotNull(), clean_text(F.regexp_replace(updated, _MOMENT, "")))
+    parts = F.split(rest, " - ", 2)
     return rows.select(
         "*",
-        F.when(h.rlike(_HEADING), F.regexp_extract(h, _HEADING, 1)).otherwise(F.nullif(h, F.lit("")))
-        .alias("procedure_type"),
-        F.when(h.rlike(_HEADING), F.regexp_extract(h, _HEADING, 2)).alias("procedure_number"),
-        _extract(d, _STATUS).alias("status"),
-        F.when(code != "#", code).alias("reference_code"),
-        _extract(d, _PUBLICATION).alias("publication_text"),
-        _extract(d, _CLOSING).alias("closing_text"),
-        _extract(d, _UPDATE).alias("update_text"),
-        F.when(remainder.isNotNull(), clean_text(F.get(parts, 0))).alias("buyer"),
-        F.when(remainder.isNotNull(), F.coalesce(clean_text(F.get(parts, 1)), F.lit(""))).alias("block"),
+        F.when(numbered, before).otherwise(F.nullif(heading, F.lit(""))).alias("procedure_type"),
+        F.when(numbered, last_word).alias("procedure_number"),
+        clean_text(status).alias("status"),
+        F.when(clean_text(code) != "#", clean_text(code)).alias("reference_code"),
+        leading(published, _DAY).alias("publication_text"),
+        leading(closing, _MOMENT).alias("closing_text"),
+        update_text.alias("update_text"),
+        F.when(rest.isNotNull(), clean_text(F.get(parts, 0))).alias("buyer"),
+        F.when(rest.isNotNull(), F.coalesce(clean_text(F.get(parts, 1)), F.lit(""))).alias("block"),
     )
 
 
@@ -84,14 +92,13 @@ def split_categories(block: Column) -> tuple[Column, Column]:
     one category, code included; commas never split. Categories are joined
     by '; '. The description is what follows the last code, or the whole
     block when there is none."""
-    names = F.regexp_extract_all(block, F.lit(_CATEGORY), 1)
-    codes = F.regexp_extract_all(block, F.lit(_CATEGORY), 2)
-    cats = F.zip_with(names, codes, lambda n, c: F.concat(_lstrip_comma(n), F.lit(" ("), c, F.lit(")")))
-    has = F.size(codes) > 0
-    categories = F.when(has, F.array_join(cats, "; "))
-    tail = F.regexp_replace(block, r"(?s)^.*\(\d{8}\)", "")
-    description = F.when(has, F.nullif(_lstrip_comma(tail), F.lit(""))).otherwise(clean_text(block))
-    return categories, description
+    pieces = F.split(block, _AFTER_CODE)
+    coded = F.slice(pieces, 1, F.size(pieces) - 1)
+    categories = F.transform(coded, lambda piece: F.concat(
+        _lstrip_comma(F.left(piece, F.length(piece) - _CODE_CHARS)), F.lit(" "), F.right(piece, F.lit(_CODE_CHARS))))
+    has = F.size(coded) > 0
+    description = F.when(has, F.nullif(_lstrip_comma(F.element_at(pieces, -1)), F.lit(""))).otherwise(clean_text(block))
+    return F.when(has, F.array_join(categories, "; ")), description
 
 
 def listing_record_key(type_: Column, number: Column, buyer: Column, code: Column) -> Column:
@@ -127,6 +134,10 @@ def normalise_listing(rows: DataFrame, pages: DataFrame, src: ListingSource, sta
         F.concat_ws("#", F.lit(src.source_key), F.col("page_id").cast("string"),
                     F.col("row_index").cast("string")).alias("cand_id"),
     )
+    # A process seen on several pages is one candidate: its latest row.
+    seen = F.struct("fetched_at", "page_id", "row_index")
+    latest = base.groupBy("process_id").agg(F.max_by("cand_id", seen).alias("cand_id")).select("cand_id")
+    base = base.join(latest, "cand_id", "left_semi")
     processes = base.select(
         F.lit(src.source_key).alias("source_key"),
         cc.alias("country_code"),

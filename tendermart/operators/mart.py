@@ -12,35 +12,12 @@ there is no per-process delete and no driver-side loop.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.operators.common import Canonical
-from tendermart.operators.entities import (
-    buyer_mentions,
-    registry_from_known,
-    resolve,
-    supplier_mentions,
-)
-from tendermart.operators.quality import all_issues, quality_status
-
-
-@dataclass
-class Mart:
-    processes: DataFrame
-    items: DataFrame
-    awards: DataFrame
-    award_items: DataFrame
-    award_suppliers: DataFrame
-    process_buyers: DataFrame
-    buyers: DataFrame
-    suppliers: DataFrame
-    issues: DataFrame
-    candidates: DataFrame
-    buyer_resolution: object = None
-    supplier_resolution: object = None
 
 
 def winning_runs(processes: DataFrame) -> DataFrame:
@@ -84,32 +61,10 @@ def replace_children(canon: Canonical, wins: DataFrame) -> tuple[DataFrame, Data
     return items, awards, award_items
 
 
-def build_mart(canon: Canonical, known_entities: DataFrame, run_time: str | None = None) -> Mart:
-    """The mart after applying every candidate in run order onto an empty
-    mart, resolving parties against `known_entities`."""
-    issues = all_issues(canon.processes, canon.awards)
-    cands = quality_status(canon.processes, issues)
-    wins = winning_runs(cands)
-    headers = upsert_headers(cands)
-    items, awards, award_items = replace_children(canon, wins)
-
-    bm = buyer_mentions(canon.buyers)
-    br = resolve(bm, registry_from_known(known_entities, "buyer"))
-    sm = supplier_mentions(canon.award_suppliers())
-    sr = resolve(sm, registry_from_known(known_entities, "supplier"), carry=["supplier_type"])
-
-    process_buyers = in_winning_run(br.mentions, wins).select("process_id", F.col("entity_id").alias("buyer_id")) \
-        .where(F.col("buyer_id").isNotNull()).distinct()
-    award_suppliers = in_winning_run(sr.mentions, wins).where(F.col("award_id").isNotNull()).select(
-        "award_id", F.col("entity_id").alias("supplier_id")).where(F.col("supplier_id").isNotNull()).distinct()
-    buyers_dim = dimension(known_entities, "buyer", br.entities)
-    suppliers_dim = dimension(known_entities, "supplier", sr.entities)
-    return Mart(
-        processes=headers, items=items, awards=awards, award_items=award_items,
-        award_suppliers=award_suppliers, process_buyers=process_buyers,
-        buyers=buyers_dim, suppliers=suppliers_dim, issues=issues, candidates=cands,
-        buyer_resolution=br, supplier_resolution=sr,
-    )
+def latest_candidates(canon: Canonical) -> Canonical:
+    """Each process's winning candidate only, with its children."""
+    wins = winning_runs(canon.processes)
+    return Canonical(**{part.name: in_winning_run(getattr(canon, part.name), wins) for part in fields(canon)})
 
 
 def dimension(known: DataFrame, kind: str, created: DataFrame) -> DataFrame:

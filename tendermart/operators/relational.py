@@ -207,7 +207,7 @@ def normalise_relational(
         F.lit(src.source_key).alias("source_key"),
         F.lit(src.country_code).alias("country_code"),
         F.lit(src.source_system).alias("source_system"),
-        F.col("run_period").alias("period"),
+        (F.col("run_period") if per_period else F.col("max_period")).alias("period"),
         ord_key(fl("row_pos")).alias("_ord"),
         F.concat_ws("#", F.lit(src.source_key), F.col("run_period"), F.col("nro_sicop")).alias("cand_id"),
         fl("process_id").alias("process_id"),
@@ -332,22 +332,22 @@ def relational_payloads(tables: dict[str, DataFrame], per_period: bool = True) -
     lk = dedupe_lookups(tables)
     lines = tables["award_lines"].where(F.col("nro_sicop").isNotNull())
     run = F.col("period") if per_period else F.lit("*")
-    line_cols = [c for c in lines.columns if c != "row_pos"]
+    line_cols = [c for c in lines.columns if c not in ("row_pos", "period")]
     grouped = lines.withColumn("run_period", run).groupBy("nro_sicop", "run_period").agg(
         F.sort_array(F.collect_list(F.struct("row_pos", F.struct(*line_cols).alias("line")))).alias("ls"),
         F.min_by(F.col("cedula"), "row_pos").alias("fl_cedula"),
     )
     n = lk["notices"]
-    n = n.select(F.col("nro_sicop").alias("nk"), F.struct(*[c for c in n.columns if c not in ("row_pos",)]).alias("detalle_cartel"),
+    n = n.select(F.col("nro_sicop").alias("nk"), F.struct(*[c for c in n.columns if c not in ("row_pos", "period")]).alias("notice"),
                  F.col("cedula_institucion").alias("n_ced"))
     i = lk["institutions"]
-    i = i.select(F.col("cedula").alias("ik"), F.struct(*[c for c in i.columns if c != "row_pos"]).alias("institucion"))
+    i = i.select(F.col("cedula").alias("ik"), F.struct(*[c for c in i.columns if c != "row_pos"]).alias("institution"))
     out = grouped.join(n, F.col("nro_sicop") == F.col("nk"), "left")
     out = out.join(bounded_broadcast(i), F.coalesce("fl_cedula", "n_ced") == F.col("ik"), "left")
     payload = F.struct(
-        F.transform("ls", lambda x: x["line"]).alias("procedimiento_adjudicacion"),
-        F.col("detalle_cartel"),
-        F.col("institucion"),
+        F.transform("ls", lambda x: x["line"]).alias("award_lines"),
+        F.col("notice"),
+        F.col("institution"),
     )
     return out.select(
         "nro_sicop", "run_period",

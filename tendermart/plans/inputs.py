@@ -10,8 +10,10 @@ Routing of landed tables to catalogue sources:
 * a listing source reads the `listing_pages` whose URL starts with its URL
   template.
 
-Each historical source treats every package month as one load run; a
-current-state listing source is one snapshot run labelled `run_period`.
+All package months of a historical source are one load, in which a process has
+all its award lines and its last notice. Loaded month by month instead, each
+month is a run that replaces what earlier ones wrote. A current-state listing
+source is one snapshot run labelled `run_period`.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tendermart.operators.common import Canonical, union_all
 from tendermart.operators.listing import ListingSource, normalise_listing
+from tendermart.operators.mart import latest_candidates
 from tendermart.operators.ocds import ReleaseSource, normalise_releases
 from tendermart.operators.relational import RelationalSource, normalise_relational, prepare_lines
 from tendermart.sources.listings import extract_listing_rows
@@ -50,7 +53,7 @@ def default_run_month(spark: SparkSession) -> str:
 
 
 def source_canonical(spark: SparkSession, base_dir: str, row, ocds_source: str | None = None,
-                     run_period: str | None = None, ws=None) -> Canonical | None:
+                     run_period: str | None = None, ws=None, monthly: bool = False) -> Canonical | None:
     """Canonical candidates of one catalogue source, or None when no landed
     table belongs to it. With a workspace `ws`, the per-row stage each shape
     shares between its frames (prepared lines, parsed records, extracted
@@ -61,8 +64,8 @@ def source_canonical(spark: SparkSession, base_dir: str, row, ocds_source: str |
     if shape == "relational":
         src = RelationalSource.from_row(row)
         tables = relational_tables(spark, base_dir)
-        lines = keep("lines", prepare_lines(tables, src))
-        return normalise_relational(tables, src, lines=lines)
+        lines = keep("lines", prepare_lines(tables, src, per_period=monthly))
+        return normalise_relational(tables, src, per_period=monthly, lines=lines)
     if shape == "ocds":
         if ocds_source is not None and row["source_key"] != ocds_source:
             return None
@@ -77,19 +80,13 @@ def source_canonical(spark: SparkSession, base_dir: str, row, ocds_source: str |
     raise ValueError(f"unknown source shape {shape!r}")
 
 
-def all_sources(spark: SparkSession, base_dir: str, run_period: str | None = None, ws=None) -> Canonical:
-    """Canonical candidates of every configured source, one schema."""
+def all_sources(spark: SparkSession, base_dir: str, run_period: str | None = None, ws=None,
+                monthly: bool = False) -> Canonical:
+    """Canonical candidates of every configured source, one schema. By default all
+    periods are one load with one candidate per process; with `monthly`, each
+    package month is a run of its own."""
     rows = catalog_rows(spark, base_dir)
     ocds = [r["source_key"] for r in rows if r["shape"] == "ocds"]
-    parts = [source_canonical(spark, base_dir, r, ocds[0] if ocds else None, run_period, ws) for r in rows]
-    return union_all([p for p in parts if p is not None])
-
-
-def one_source(spark: SparkSession, base_dir: str, source_key: str, run_period: str | None = None) -> Canonical:
-    rows = [r for r in catalog_rows(spark, base_dir) if r["source_key"] == source_key]
-    if not rows:
-        raise ValueError(f"unknown source {source_key!r}")
-    c = source_canonical(spark, base_dir, rows[0], None, run_period)
-    if c is None:
-        raise ValueError(f"no landed data for source {source_key!r}")
-    return c
+    parts = [source_canonical(spark, base_dir, r, ocds[0] if ocds else None, run_period, ws, monthly) for r in rows]
+    canon = union_all([p for p in parts if p is not None])
+    return canon if monthly else latest_candidates(canon)

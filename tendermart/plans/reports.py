@@ -23,6 +23,11 @@ from tendermart.plans.warehouse import MartTables, mart_for
 from tendermart.sources.tables import read_table
 
 
+def _monthly_mart(spark: SparkSession, base_dir: str) -> MartTables:
+    """The mart loaded month by month, for reports on the runs themselves."""
+    return mart_for(spark, base_dir, monthly=True)
+
+
 def _mart(spark: SparkSession, base_dir: str) -> MartTables:
     utc(spark)
     return mart_for(spark, base_dir)
@@ -261,14 +266,14 @@ def split_mart_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_processes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mart processes after applying every run in order (last write wins)."""
-    p = _mart(spark, base_dir).processes
+    p = _monthly_mart(spark, base_dir).processes
     return p.select("process_id", F.col("period").alias("source_period"), "process_status", "title",
                     "estimated_amount", "data_quality_status")
 
 
 def replace_children(spark: SparkSession, base_dir: str) -> DataFrame:
     """Child row counts per process after child replacement."""
-    m = _mart(spark, base_dir)
+    m = _monthly_mart(spark, base_dir)
     procs = m.processes.select("process_id")
     award_proc = m.awards.select("award_id", "process_id")
     counts = [
@@ -393,7 +398,7 @@ def check_catalogues(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """An error on every copy of a process id repeated within one run."""
-    m = _mart(spark, base_dir)
+    m = _monthly_mart(spark, base_dir)
     w = Window.partitionBy("source_key", "period", "process_id")
     occ = m.canon.processes.select("cand_id", F.count(F.lit(1)).over(w).alias("occurrences"))
     return m.issues.where(F.col("issue_code") == "DUPLICATE_PROCESS_ID_IN_RUN").join(occ, "cand_id").select(
@@ -417,7 +422,7 @@ def raw_value_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validation_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every issue of every run with run id, values and a payload."""
-    m = _mart(spark, base_dir)
+    m = _monthly_mart(spark, base_dir)
     runs = m.canon.processes.select("cand_id", "process_number", "source_key", "period")
     ids = run_ids(spark, base_dir)
     return m.issues.join(runs, "cand_id").join(ids, ["source_key", "period"], "left").select(

@@ -5,16 +5,13 @@ Every stage that several later stages read (parsed records, enriched award
 lines, canonical candidates, issues, mart tables) is written once as a
 Parquet table and read back. That cuts lineage, so each shared stage runs
 exactly once, and a lost executor only recomputes from the last written
-table. Tables go under the cluster's shared checkpoint folder
-(`spark.checkpoint.dir`), else under the SQL warehouse folder; never under a
-machine-local temporary folder.
+table. Tables go to a new folder under `spark.checkpoint.dir`, which Spark
+deletes when the application ends.
 """
 
 from __future__ import annotations
 
-import os
 import threading
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,35 +23,7 @@ from tendermart.operators.entities import buyer_mentions, registry_from_known, r
 from tendermart.operators.mart import dimension, in_winning_run, replace_children, upsert_headers, winning_runs
 from tendermart.operators.quality import all_issues, quality_status
 from tendermart.sources.tables import read_table
-
-
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder for written intermediate tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse"
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
-
-
-class Workspace:
-    """A fresh folder of written tables for one load."""
-
-    def __init__(self, spark: SparkSession, label: str, root: str | None = None) -> None:
-        self.spark = spark
-        self.path = os.path.join(root or shared_root(spark), "tendermart", f"{label}-{uuid.uuid4().hex[:12]}")
-
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        path = os.path.join(self.path, name)
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
-        return self.spark.read.parquet(path)
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.path, name))
+from tendermart.storage import Workspace
 
 
 @dataclass
@@ -127,18 +96,19 @@ _CACHE: dict[tuple, MartTables] = {}
 _LOCK = threading.Lock()
 
 
-def mart_for(spark: SparkSession, base_dir: str, run_period: str = "202412") -> MartTables:
-    """The mart after loading every configured source landed in `base_dir`
-    (each package month one run, in order; the listing snapshot labelled
-    `run_period`). Built once per Spark application and input folder, then
+def mart_for(spark: SparkSession, base_dir: str, run_period: str = "202412",
+             monthly: bool = False) -> MartTables:
+    """The mart after loading every configured source landed in `base_dir` (all
+    package months as one load or, with `monthly`, as one run each, in order; the
+    listing snapshot labelled `run_period`). Built once per Spark application and input folder, then
     read from its written tables."""
     from tendermart.plans.inputs import all_sources
 
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), run_period)
+    key = (spark.sparkContext.applicationId, base_dir, run_period, monthly)
     with _LOCK:
         if key not in _CACHE:
             ws = Workspace(spark, "mart")
-            canon = all_sources(spark, base_dir, run_period, ws)
+            canon = all_sources(spark, base_dir, run_period, ws, monthly)
             _CACHE[key] = load_mart(ws, canon, read_table(spark, base_dir, "known_entities"))
         return _CACHE[key]
 

@@ -27,93 +27,76 @@ ROW_SCHEMA = "page_id long, row_index int, heading_text string, detail_text stri
 
 # Link text that marks a result row: "Más Datos", with or without accent.
 _LINK_TEXT = re.compile("M[aá]s Datos")
-# Elements that never have children.
-_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track",
-         "wbr"}
-# How far a link may be from its table row.
-_MAX_CLIMB = 12
 
 
-class _Node:
-    __slots__ = ("tag", "parent", "children")
+class _TableRow:
+    """An open or finished table row: the text nodes of each of its cells."""
 
-    def __init__(self, tag: str, parent: "_Node | None") -> None:
-        self.tag = tag
-        self.parent = parent
-        self.children: list["_Node | str"] = []
-
-    def texts(self) -> Iterator[str]:
-        for ch in self.children:
-            if isinstance(ch, str):
-                yield ch
-            else:
-                yield from ch.texts()
-
-    def cell_text(self) -> str:
-        return " ".join(t.strip() for t in self.texts() if t.strip())
+    def __init__(self) -> None:
+        self.cells: list[list[str]] = []
+        self.in_cell = False
 
-    def direct(self, tag: str) -> list["_Node"]:
-        return [c for c in self.children if isinstance(c, _Node) and c.tag == tag]
 
+class _ResultReader(HTMLParser):
+    """Keeps the table rows that are open while it reads, and notes for each
+    result link which rows surround it."""
 
-class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = _Node("#root", None)
-        self.cur = self.root
-        self.links: list[_Node] = []
+        self.open: list[_TableRow | None] = []  # None marks the start of a table
+        self.found: list[list[_TableRow]] = []
+        self._link: list[str] | None = None
 
-    def handle_starttag(self, tag, attrs):
-        node = _Node(tag, self.cur)
-        self.cur.children.append(node)
-        if tag == "a":
-            self.links.append(node)
-        if tag not in _VOID:
-            self.cur = node
+    def _leave_row(self) -> None:
+        if self.open and self.open[-1] is not None:
+            self.open.pop()
+
+    def _leave_link(self) -> None:
+        if self._link is not None and _LINK_TEXT.search(" ".join("".join(self._link).split())):
+            self.found.append([row for row in reversed(self.open) if row is not None])
+        self._link = None
 
-    def handle_startendtag(self, tag, attrs):
-        self.cur.children.append(_Node(tag, self.cur))
+    def handle_starttag(self, tag, attrs):
+        if tag == "table":
+            self.open.append(None)
+        elif tag == "tr":
+            self._leave_row()
+            self.open.append(_TableRow())
+        elif tag == "td" and self.open and self.open[-1] is not None:
+            self.open[-1].cells.append([])
+            self.open[-1].in_cell = True
+        elif tag == "a":
+            self._leave_link()
+            self._link = []
 
     def handle_endtag(self, tag):
-        node = self.cur
-        while node is not None and node.tag != tag:
-            node = node.parent
-        if node is not None and node.parent is not None:
-            self.cur = node.parent
+        if tag == "a":
+            self._leave_link()
+        elif tag == "td" and self.open and self.open[-1] is not None:
+            self.open[-1].in_cell = False
+        elif tag == "tr":
+            self._leave_row()
+        elif tag == "table" and None in self.open:
+            self._leave_row()
+            self.open.pop()
 
     def handle_data(self, data):
-        self.cur.children.append(data)
+        if self._link is not None:
+            self._link.append(data)
+        for row in self.open:
+            if row is not None and row.in_cell and data.strip():
+                row.cells[-1].append(data.strip())
 
 
 def page_rows(html: str | None) -> list[tuple[str, str]]:
     """(heading text, detail text) of each result row of one page, in link
-    order. A result link is an `a` whose only content is text containing the
-    link label; its row is the nearest enclosing `tr` with at least two
-    direct `td` cells."""
-    if not html:
-        return []
-    b = _TreeBuilder()
-    b.feed(html)
-    b.close()
-    out = []
-    for link in b.links:
-        if len(link.children) != 1 or not isinstance(link.children[0], str):
-            continue
-        if not _LINK_TEXT.search(link.children[0]):
-            continue
-        node, row = link, None
-        for _ in range(_MAX_CLIMB):
-            node = node.parent
-            if node is None:
-                break
-            if node.tag == "tr" and len(node.direct("td")) > 1:
-                row = node
-                break
-        if row is None:
-            continue
-        cells = row.direct("td")
-        out.append((cells[0].cell_text(), cells[1].cell_text()))
-    return out
+    order. The whole text of a result link contains the link label; its row is
+    the innermost one around it that has two cells of its own."""
+    reader = _ResultReader()
+    reader.feed(html or "")
+    reader.close()
+    rows = (next((row for row in around if len(row.cells) > 1), None) for around in reader.found)
+    return [(" ".join(row.cells[0]), " ".join(row.cells[1])) for row in rows if row is not None]
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -30,7 +30,7 @@ def test_negative_amounts_raise_one_error_each(spark, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_repeated_process_ids_flag_every_copy(spark, folder):
     base = data_dir(folder)
-    canon = mart_for(spark, base).canon
+    canon = mart_for(spark, base, monthly=True).canon
     per_run = Counter((p.source_key, p.period, p.process_id)
                       for p in canon.processes.select("source_key", "period", "process_id").collect())
     want = Counter()

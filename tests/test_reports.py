@@ -118,7 +118,7 @@ def test_spend_ranking_totals(spark, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_upsert_keeps_the_latest_candidate_and_its_children(spark, folder):
     base = data_dir(folder)
-    m = mart_for(spark, base)
+    m = mart_for(spark, base, monthly=True)
     best = {}
     for c in m.candidates.select("process_id", "cand_id", "period", "_ord", "process_status", "title",
                                  "estimated_amount", "data_quality_status").collect():
