@@ -9,6 +9,8 @@ The rates are then rounded into copies.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,6 @@ MIX_SHARE = 1.5
 # Newton steps stop when every source is this near its target, relatively.
 TOLERANCE = 1e-9
 MAX_STEPS = 50
-# Documents whose words are summed up in order by one task.
-PART_ROWS = 100_000
 
 
 def count_words(text: Column | str) -> Column:
@@ -104,7 +104,8 @@ def mix(docs: DataFrame, targets: DataFrame, workspace: Workspace, cap: int = MA
     rows = workspace.write("copies", rows.withColumn(
         "copies", F.floor(_rate("prior", "tilt", cap) + chance)).withColumn(
         "copies", F.least("copies", F.lit(cap)) * F.col("size")))
-    parts = max(1, rows.count() // PART_ROWS)
+    # Of n rows, a task orders about the square root of n, and as many parts of a source follow each other.
+    parts = max(1, math.isqrt(rows.count()))
     rows = rows.withColumn("part", F.pmod(F.xxhash64("size", "doc_id"), F.lit(parts)))
     sums = rows.groupBy("source", "part").agg(F.sum("copies").alias("copies"), F.sum("size").alias("size"),
                                               F.first("target").alias("target"))
