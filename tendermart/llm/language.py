@@ -24,6 +24,8 @@ UNKNOWN = "und"
 BUCKETS = 1 << 14
 # Training texts per language: those with the smallest hash of their id.
 SAMPLE_PER_LANGUAGE = 1500
+# Tasks that count the sample of one language.
+SAMPLE_PARTS = 8
 # All distinct splits of the languages in two are used up to this many languages, else random ones.
 EXHAUSTIVE_LANGUAGES = 7
 RANDOM_BITS = 63
@@ -80,24 +82,32 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, usable: Column | bool = True,
                        sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn the languages in `lang` from at most `sample` usable documents each.
-    Rows without language, text or doc_id teach nothing. One task counts a language's
-    sample, and one row of trigram counts per language comes back."""
+    Rows without language, text or doc_id teach nothing; of rows with the same
+    language and id one does. The sample has the smallest hashes of the ids. They lie
+    in a range that the number of ids gives, so no task sorts a whole language. A few
+    rows of trigram counts per language come back."""
     usable = usable if isinstance(usable, Column) else F.lit(usable)
     known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
+    place = F.xxhash64("doc_id") / 2.0 ** 64 + 0.5
+    ids = known.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("ids"))
+    near = known.select("lang", "doc_id", "text").join(F.broadcast(ids), "lang").where(place * F.col("ids") <= 2 * sample)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = known.select("lang", "doc_id").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample)
-    chosen = known.select("lang", "doc_id", "text").join(F.broadcast(ids.select("lang", "doc_id").distinct()),
-                                                         ["lang", "doc_id"])
+    chosen = (near.groupBy("lang", "doc_id").agg(F.min("text").alias("text"))
+              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample))
 
     def count(texts: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(BUCKETS)
-        for text in texts["text"]:
+        for text in texts.sort_values("n")["text"]:
             counts = trigram_counts(text)
             total += counts / max(1, counts.sum())
-        return pd.DataFrame({"lang": texts["lang"].iloc[:1], "counts": [total.tobytes()]})
-
-    counted = chosen.select("lang", "text").groupBy("lang").applyInPandas(count, "lang string, counts binary")
-    return LanguageModel.from_counts({row.lang: np.frombuffer(row.counts) for row in counted.collect()})
+        return pd.DataFrame({"lang": texts["lang"].iloc[:1], "part": texts["part"].iloc[:1], "counts": [total.tobytes()]})
+
+    counted = chosen.withColumn("part", F.col("n") % SAMPLE_PARTS).groupBy("lang", "part").applyInPandas(
+        count, "lang string, part int, counts binary")
+    totals: dict[str, np.ndarray] = {}
+    for row in sorted(counted.collect(), key=lambda row: (row.lang, row.part)):
+        totals[row.lang] = totals.get(row.lang, 0) + np.frombuffer(row.counts)
+    return LanguageModel.from_counts(totals)
 
 
 def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
