@@ -51,16 +51,6 @@ def collapse_ws(c: Column | str) -> Column:
     return F.nullif(F.regexp_replace(F.btrim(col_(c), F.lit(_WS_CHARS)), _RUN_RE, " "), F.lit(""))
 
 
-def is_blank(c: Column | str) -> Column:
-    """True for null or white-space-only text."""
-    return clean_text(c).isNull()
-
-
-def first_text(*cols: Column | str) -> Column:
-    """First value that is neither null nor blank (Python's `a or b` on text)."""
-    return F.coalesce(*[clean_text(c) for c in cols])
-
-
 # --- ids ---------------------------------------------------------------------
 
 
@@ -99,15 +89,14 @@ def normalise_name(c: Column | str) -> Column:
 
 
 def _fold_table() -> tuple[str, str]:
-    """Latin letters that decompose to an ASCII letter plus combining marks,
-    generated from the Unicode database."""
+    """All characters that decompose to one other character plus combining
+    marks, generated from the Unicode database (planes 0 to 2)."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
-        ch = chr(cp)
-        dec = unicodedata.normalize("NFD", ch)
-        if len(dec) > 1 and dec[0].isascii() and all(unicodedata.combining(x) for x in dec[1:]):
+    for ch in map(chr, range(0x80, 0x30000)):
+        base = [x for x in unicodedata.normalize("NFD", ch) if not unicodedata.category(x).startswith("M")]
+        if len(base) == 1 and base[0] != ch:
             src.append(ch)
-            dst.append(dec[0])
+            dst.append(base[0])
     return "".join(src), "".join(dst)
 
 
@@ -115,7 +104,7 @@ _FOLD_FROM, _FOLD_TO = _fold_table()
 
 
 def strip_accents(c: Column | str) -> Column:
-    """Remove accents: composed Latin letters map to their base letter and any
+    """Remove accents: composed letters map to their base letter and any
     remaining combining mark (decomposed input) is dropped."""
     return F.regexp_replace(F.translate(col_(c), _FOLD_FROM, _FOLD_TO), r"\p{M}", "")
 
@@ -141,12 +130,12 @@ def parse_amount(c: Column | str, drop_commas: bool = True) -> Column:
 
 
 def variant_amount(v: Column | str) -> Column:
-    """A JSON amount held as variant (number or text) to decimal(38,6);
-    text must be a plain decimal number."""
+    """A JSON amount held as variant to decimal(38,6): any JSON number, with an
+    exponent or not, or text that is a plain decimal number."""
     v = col_(v)
-    as_text = F.try_variant_get(v, "$", "string")
-    numeric = F.try_variant_get(v, "$", AMOUNT_TYPE)
-    return F.when(clean_text(as_text).rlike(_NUMBER_RE), numeric)
+    number = F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    plain = clean_text(F.try_variant_get(v, "$", "string")).rlike(_NUMBER_RE)
+    return F.when(number | plain, F.try_variant_get(v, "$", AMOUNT_TYPE))
 
 
 def amount_text(c: Column | str) -> Column:

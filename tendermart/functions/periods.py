@@ -39,12 +39,6 @@ def month_list(first: str, last: str) -> Column:
     return F.transform(F.sequence(a, b, F.expr("interval 1 month")), lambda d: F.date_format(d, "yyyyMM"))
 
 
-def month_range(spark: SparkSession, first: str, last: str) -> DataFrame:
-    """One row per month `period` (YYYYMM) from `first` to `last` inclusive,
-    generated by Spark from the two bounds."""
-    return spark.range(1).select(F.explode(month_list(first, last)).alias("period"))
-
-
 def render_url(template: Column, period: Column) -> Column:
     """Fill {period} (YYYYMM), {year} and an unpadded {month} into a URL
     template."""

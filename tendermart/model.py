@@ -37,8 +37,6 @@ CURRENCIES = ("CRC", "USD", "EUR", "GTQ", "HNL", "SVC", "NIO", "PAB")
 
 DATA_QUALITY_STATUSES = ("COMPLETE", "PARTIAL", "INVALID", "DUPLICATE")
 NORMALISATION_STATUSES = ("PENDING", "PROCESSED", "REVIEW_REQUIRED", "ERROR")
-RUN_STATUSES = ("RUNNING", "SUCCESS", "ERROR")
-LAYERS = ("raw", "staging", "audit", "mart")
 
 # Local currency of the relational source: a non-empty local amount is
 # always labelled with it.
@@ -81,11 +79,4 @@ LINEAGE_FIELDS = (
     "source_last_modified_at",
 )
 
-# Every process-level field whose raw text validation can report.
-RAW_FIELDS = LINEAGE_FIELDS + (
-    "procurement_method",
-    "process_status",
-    "estimated_amount",
-)
-
 AMOUNT_TYPE = "decimal(38,6)"

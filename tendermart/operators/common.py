@@ -11,21 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A side is broadcast only when a count proves it below this many rows;
-# otherwise the join is left to a shuffle join (and AQE).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast `df` only if it has at most `limit_rows` rows. Used for
-    registry and catalogue tables whose size is fixed by configuration,
-    never for tables that grow with the data."""
-    n = df.limit(limit_rows + 1).count()
-    return F.broadcast(df) if n <= limit_rows else df
-
+from tendermart.storage import Workspace
 
 def ord_key(a, b=None, c=None):
     """Source order of a candidate within its run, as a sortable struct:
@@ -85,17 +74,21 @@ def dense_rank_desc(df: DataFrame, group_cols: list[str], value_col: str, out_co
     each group, as `dense_rank()` over a window would, without holding a
     whole group in one task.
 
-    The distinct (group, value) pairs are sorted globally (a range-partitioned
-    sort), numbered with `zipWithIndex` (one extra pass that counts each
-    partition), and a group's ranks are the positions minus the group's
-    first position. Rows with a null value get a null rank; group keys must
-    not be null."""
-    spark = df.sparkSession
-    distinct = df.select(*group_cols, value_col).where(F.col(value_col).isNotNull()).distinct()
-    ordered = distinct.orderBy(*[F.col(c).asc_nulls_first() for c in group_cols], F.desc(value_col))
-    schema = ordered.schema.add("_pos", "long")
-    indexed = spark.createDataFrame(ordered.rdd.zipWithIndex().map(lambda x: (*x[0], x[1])), schema)
-    first = indexed.groupBy(*group_cols).agg(F.min("_pos").alias("_first"))
-    ranks = indexed.join(first, group_cols).select(
+    The distinct (group, value) pairs are range-partitioned and written with
+    the number of their partition. Each partition numbers its own pairs, the
+    sizes of the partitions before it give its first position, and a rank is
+    the position less the group's first one. Rows with a null value get a null
+    rank; group keys must not be null."""
+    order = [*(F.col(c).asc() for c in group_cols), F.desc(value_col)]
+    pairs = df.select(*group_cols, value_col).where(F.col(value_col).isNotNull()).distinct()
+    pairs = Workspace(df.sparkSession, "ranks").write(
+        "pairs", pairs.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = pairs.groupBy("_part").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_part").orderBy(*order)
+    placed = pairs.join(starts, "_part").withColumn("_pos", F.col("_start") + F.row_number().over(inside))
+    first = placed.groupBy(*group_cols).agg(F.min("_pos").alias("_first"))
+    ranks = placed.join(first, group_cols).select(
         *group_cols, value_col, (F.col("_pos") - F.col("_first") + 1).cast("int").alias(out_col))
     return df.join(ranks, [*group_cols, value_col], "left")

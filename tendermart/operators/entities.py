@@ -203,7 +203,8 @@ def trigram_similarity_join(queries: DataFrame, entities: DataFrame, threshold:
     by its prefix of |x| - ceil(threshold * |x|) + 1 trigrams: two sets
     scoring at least the threshold always share a prefix trigram, so the
     prefix join finds every such pair while common trigrams, ordered last,
-    mostly drop out of it. Candidates are then scored on their full sets."""
+    mostly drop out of it; so do pairs whose sizes alone keep them below the
+    threshold. Candidates are then scored on their full sets."""
     if threshold <= 0:
         raise ValueError("the similarity threshold must be above 0")
     q = queries.select("query_name", "g", F.size("g").alias("n"))
@@ -215,9 +216,11 @@ def trigram_similarity_join(queries: DataFrame, entities: DataFrame, threshold:
         keep = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1
         tok = df.select(key, "n", F.explode("g").alias("t")).join(freq, "t")
         w = Window.partitionBy(key).orderBy("f", "t")
-        return tok.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).select(key, "t")
+        return tok.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).select(key, F.col("n").alias(f"{key}_n"), "t")
 
-    cand = prefix(q, "query_name").join(prefix(e, "entity_id"), "t").select("query_name", "entity_id").distinct()
+    a, b = F.col("query_name_n"), F.col("entity_id_n")
+    cand = prefix(q, "query_name").join(prefix(e, "entity_id"), "t").where(
+        F.least(a, b) >= F.greatest(a, b) * threshold - 1e-9).select("query_name", "entity_id").distinct()
     scored = cand.join(q.withColumnRenamed("g", "qg").withColumnRenamed("n", "qn"), "query_name").join(
         e.withColumnRenamed("g", "eg").withColumnRenamed("n", "en"), "entity_id")
     shared = F.size(F.array_intersect("qg", "eg"))

@@ -48,16 +48,16 @@ def in_winning_run(children: DataFrame, wins: DataFrame) -> DataFrame:
 def replace_children(canon: Canonical, wins: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(items, awards, award_items) of the winning runs; a repeated item or
     award id keeps its last row."""
-    items = in_winning_run(canon.items, wins)
+    items = in_winning_run(canon.items, wins).where(F.col("item_id").isNotNull())
     icols = [c for c in items.columns if c != "item_id"]
     items = items.groupBy("item_id").agg(
         F.max_by(F.struct(*icols), F.struct("_cord", "item_pos")).alias("x")).select("item_id", "x.*")
-    awards_w = in_winning_run(canon.awards, wins)
+    awards_w = in_winning_run(canon.awards, wins).where(F.col("award_id").isNotNull())
     acols = [c for c in awards_w.columns if c != "award_id"]
     awards = awards_w.groupBy("award_id").agg(
         F.max_by(F.struct(*acols), F.struct("_cord", "award_pos")).alias("x")).select("award_id", "x.*")
     award_items = awards_w.select("award_id", F.explode("item_ids").alias("item_id")).where(
-        F.col("award_id").isNotNull() & F.col("item_id").isNotNull()).distinct()
+        F.col("item_id").isNotNull()).distinct()
     return items, awards, award_items
 
 

@@ -9,8 +9,8 @@ matching notice and the institution, with fallbacks between them.
 Plan shape at scale: the three lookups are deduplicated to the last row per
 key (a window-free `max_by` aggregate, partial-aggregated map-side), the
 supplier lookup is joined on the supplier key, the notice lookup on the
-process key, and the institution registry, a fixed-size table, is
-broadcast behind a row-count check. All per-process aggregates then group
+process key, and the institution registry on the buyer's id; Spark
+broadcasts a lookup that is small enough. All per-process aggregates then group
 by (process key, period), which the notice join's hash partitioning on the
 process key already satisfies, so the header, items and awards add no
 further shuffle.
@@ -31,7 +31,7 @@ from tendermart.functions.columns import (
     stable_id,
 )
 from tendermart.model import LOCAL_CURRENCY
-from tendermart.operators.common import Canonical, bounded_broadcast, ord_key
+from tendermart.operators.common import Canonical, ord_key
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,7 @@ def enrich_lines(tables: dict[str, DataFrame], lookups: dict[str, DataFrame] | N
         .join(n, F.col("nro_sicop") == n["n_nro_sicop"], "left")
         .withColumn("institution_key", F.coalesce(F.col("cedula"), F.col("n_cedula_institucion")))
     )
-    return out.join(bounded_broadcast(i), F.col("institution_key") == i["i_cedula"], "left")
+    return out.join(i, F.col("institution_key") == i["i_cedula"], "left")
 
 
 # --- award amount ----------------------------------------------------------------
@@ -343,7 +343,7 @@ def relational_payloads(tables: dict[str, DataFrame], per_period: bool = True) -
     i = lk["institutions"]
     i = i.select(F.col("cedula").alias("ik"), F.struct(*[c for c in i.columns if c != "row_pos"]).alias("institution"))
     out = grouped.join(n, F.col("nro_sicop") == F.col("nk"), "left")
-    out = out.join(bounded_broadcast(i), F.coalesce("fl_cedula", "n_ced") == F.col("ik"), "left")
+    out = out.join(i, F.coalesce("fl_cedula", "n_ced") == F.col("ik"), "left")
     payload = F.struct(
         F.transform("ls", lambda x: x["line"]).alias("award_lines"),
         F.col("notice"),

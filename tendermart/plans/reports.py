@@ -10,6 +10,7 @@ parties.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -147,17 +148,16 @@ def _party_awards(m: MartTables) -> DataFrame:
     """(party_kind, entity_key, award_id, currency, amount): each award once per
     party, however many bridge rows repeat it."""
     a = _awards_with_money(m).select("award_id", "process_id", "currency_code", "awarded_amount")
-    bkey = m.buyers.select(F.col("entity_id").alias("buyer_id"), F.col("entity_key"))
-    skey = m.suppliers.select(F.col("entity_id").alias("supplier_id"), F.col("entity_key"))
-    buyers = a.join(m.process_buyers, "process_id").join(bkey, "buyer_id").select(
-        F.lit("BUYER").alias("party_kind"), "entity_key", "award_id", "currency_code", "awarded_amount")
-    suppliers = a.join(m.award_suppliers, "award_id").join(skey, "supplier_id").select(
-        F.lit("SUPPLIER").alias("party_kind"), "entity_key", "award_id", "currency_code", "awarded_amount")
+    buyers = a.join(m.process_buyers, "process_id").select(
+        F.lit("BUYER").alias("party_kind"), F.col("buyer_key").alias("entity_key"), "award_id", "currency_code", "awarded_amount")
+    suppliers = a.join(m.award_suppliers, "award_id").select(
+        F.lit("SUPPLIER").alias("party_kind"), F.col("supplier_key").alias("entity_key"), "award_id", "currency_code", "awarded_amount")
     return buyers.unionByName(suppliers).dropDuplicates(["party_kind", "entity_key", "award_id"])
 
 
 def spend_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Awarded spend and dense rank per party within one currency."""
+    """Awarded spend and dense rank per party within one currency, whose code
+    is taken as the sources write it."""
     pa = _party_awards(_mart(spark, base_dir))
     tot = pa.groupBy("party_kind", "entity_key", "currency_code").agg(
         F.sum("awarded_amount").cast("decimal(38,6)").alias("total_awarded"),
@@ -171,12 +171,10 @@ def supplier_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per buyer and currency: total awarded and the share of its top supplier."""
     m = _mart(spark, base_dir)
     a = _awards_with_money(m).select("award_id", "process_id", "currency_code", "awarded_amount")
-    bkey = m.buyers.select(F.col("entity_id").alias("buyer_id"), F.col("entity_key").alias("buyer_key"))
-    skey = m.suppliers.select(F.col("entity_id").alias("supplier_id"), F.col("entity_key").alias("supplier_key"))
-    ba = a.join(m.process_buyers, "process_id").join(bkey, "buyer_id").select(
+    ba = a.join(m.process_buyers, "process_id").select(
         "buyer_key", "award_id", "currency_code", "awarded_amount").dropDuplicates(["buyer_key", "award_id"])
     totals = ba.groupBy("buyer_key", "currency_code").agg(F.sum("awarded_amount").alias("total"))
-    sup = ba.join(m.award_suppliers, "award_id").join(skey, "supplier_id").dropDuplicates(
+    sup = ba.join(m.award_suppliers, "award_id").dropDuplicates(
         ["buyer_key", "award_id", "supplier_key"]).groupBy("buyer_key", "currency_code", "supplier_key").agg(
         F.sum("awarded_amount").alias("s"))
     # The top supplier as a combinable aggregate (partial before the
@@ -205,12 +203,10 @@ def award_lead_times(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _mart(spark, base_dir)
     a = m.awards.select("award_id", "process_id", "award_date")
     p = m.processes.select("process_id", "country_code", "publication_date")
-    buyers = m.process_buyers.join(
-        m.buyers.select(F.col("entity_id").alias("buyer_id"), F.col("entity_key").alias("buyer_key")), "buyer_id")
     days = (F.unix_micros("award_date") - F.unix_micros("publication_date")) / F.lit(86400e6)
     dated = a.join(p, "process_id").where(F.col("award_date").isNotNull() & F.col("publication_date").isNotNull())
     dated = dated.select("award_id", "process_id", "country_code", "award_date", days.alias("days"))
-    per_buyer = dated.join(buyers.select("process_id", "buyer_key"), "process_id").dropDuplicates(
+    per_buyer = dated.join(m.process_buyers.select("process_id", "buyer_key"), "process_id").dropDuplicates(
         ["award_id", "buyer_key"])
     ok = F.when(F.col("days") >= 0, F.col("days"))
     return per_buyer.groupBy("country_code", "buyer_key", F.year("award_date").alias("award_year")).agg(
@@ -238,13 +234,13 @@ def query_views(spark: SparkSession, base_dir: str) -> DataFrame:
     m.suppliers.select(F.col("entity_id").alias("supplier_id"), "country_code", "source_system",
                        F.col("tax_id").alias("supplier_tax_id"), "name_normalised",
                        "supplier_type").createOrReplaceTempView("v_suppliers")
-    m.process_buyers.createOrReplaceTempView("v_process_buyers")
+    m.process_buyers.drop("buyer_key").createOrReplaceTempView("v_process_buyers")
     m.items.select("item_id", "process_id", "source_item_id", "line_number", "item_description",
                    "category_source", "category_normalised").createOrReplaceTempView("v_items")
     m.awards.select("award_id", "process_id", "source_award_id", "award_date", "awarded_amount",
                     "currency_code").createOrReplaceTempView("v_awards")
     m.award_items.createOrReplaceTempView("v_award_items")
-    m.award_suppliers.createOrReplaceTempView("v_award_suppliers")
+    m.award_suppliers.drop("supplier_key").createOrReplaceTempView("v_award_suppliers")
     return spark.table("v_process")
 
 
@@ -304,18 +300,21 @@ def distinct_bridges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mart_constraint_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Constraint violations of the loaded mart; a clean mart gives no row."""
+    """Constraint violations of the loaded mart; a clean mart gives no row.
+    Amounts need no check: their columns are exact decimals by type."""
     m = _mart(spark, base_dir)
 
-    def dup(df, table, key):
-        return df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(
-            F.lit(table).alias("table_name"), F.lit("PRIMARY_KEY").alias("rule"),
-            F.col(key).cast("string").alias("key_value"), F.col("count").alias("violation_count"))
+    def rows(found, table, rule, key):
+        return found.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), key.alias("key_value"),
+                            F.col("count").alias("violation_count"))
 
-    def null_key(df, table, key):
-        return df.where(F.col(key).isNull()).groupBy().count().where("count > 0").select(
-            F.lit(table).alias("table_name"), F.lit("NOT_NULL").alias("rule"), F.lit(None).cast("string")
-            .alias("key_value"), F.col("count").alias("violation_count"))
+    def key_checks(table, *keys):
+        """Repeated keys, and the number of rows whose key is null in part."""
+        df, missing = getattr(m, table), F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
+        repeated = df.where(~missing).groupBy(*keys).count().where("count > 1")
+        return [rows(repeated, table, "PRIMARY_KEY", F.concat_ws("|", *keys)),
+                rows(df.where(missing).groupBy().count().where("count > 0"), table, "NOT_NULL",
+                     F.lit(None).cast("string"))]
 
     def orphan(df, table, col, parent, pcol, rule):
         return df.where(F.col(col).isNotNull()).join(
@@ -329,9 +328,10 @@ def mart_constraint_audit(spark: SparkSession, base_dir: str) -> DataFrame:
             F.col("count").alias("violation_count"))
 
     checks = [
-        dup(m.processes, "processes", "process_id"), null_key(m.processes, "processes", "process_id"),
-        dup(m.items, "items", "item_id"), dup(m.awards, "awards", "award_id"),
-        dup(m.buyers, "buyers", "entity_id"), dup(m.suppliers, "suppliers", "entity_id"),
+        *key_checks("processes", "process_id"), *key_checks("items", "item_id"), *key_checks("awards", "award_id"),
+        *key_checks("buyers", "entity_id"), *key_checks("suppliers", "entity_id"),
+        *key_checks("process_buyers", "process_id", "buyer_id"), *key_checks("award_items", "award_id", "item_id"),
+        *key_checks("award_suppliers", "award_id", "supplier_id"),
         orphan(m.items, "items", "process_id", m.processes, "process_id", "FOREIGN_KEY_PROCESS"),
         orphan(m.awards, "awards", "process_id", m.processes, "process_id", "FOREIGN_KEY_PROCESS"),
         orphan(m.process_buyers, "process_buyers", "process_id", m.processes, "process_id", "FOREIGN_KEY_PROCESS"),
@@ -495,8 +495,12 @@ def backfill_entity_names(spark: SparkSession, base_dir: str) -> DataFrame:
     from tendermart.operators.entities import backfill_names
     m = _mart(spark, base_dir)
     known = read_table(spark, base_dir, "known_entities")
-    return backfill_names(m.buyer_mentions, known, "buyer", m.buyer_entities).unionByName(
-        backfill_names(m.supplier_mentions, known, "supplier", m.supplier_entities))
+    buyers = backfill_names(m.buyer_mentions, known, "buyer", m.buyer_entities).withColumn("side", F.lit(0))
+    suppliers = backfill_names(m.supplier_mentions, known, "supplier", m.supplier_entities).withColumn("side", F.lit(1))
+    # A new party that both buys and supplies has one key on both sides.
+    named = F.when(F.col("name_normalised").isNotNull(), F.col("side"))
+    return buyers.unionByName(suppliers).groupBy("entity_key").agg(
+        F.min_by("name_normalised", named).alias("name_normalised"))
 
 
 def fuzzy_entity_search(spark: SparkSession, base_dir: str, queries: DataFrame | None = None,
@@ -712,35 +716,20 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.unionByName(r)
 
 
-# Groups whose sketch estimate is below this are counted exactly; with a 2 %
-# relative standard deviation every group of under 100 suppliers falls here.
-EXACT_BELOW = 200
-
-
-def approx_distinct_suppliers(spark: SparkSession, base_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct supplier tax ids per buyer and award year
-    (HyperLogLog++, relative standard deviation `rsd`; mergeable partial
-    sketches, so a hot buyer does not gather its rows in one task). Groups
-    with a small estimate are counted exactly."""
+def approx_distinct_suppliers(spark: SparkSession, base_dir: str, lg_size: int = 14) -> DataFrame:
+    """Approximate distinct supplier tax ids per buyer and award year, from
+    HyperLogLog sketches of at most 2^`lg_size` registers (a relative standard
+    error of 0.8 % by default). A sketch keeps a few hundred values as they are, so
+    small groups are exact. Partial sketches merge, so a hot buyer's rows are
+    never gathered in one task."""
     utc(spark)
     from tendermart.functions.columns import parse_relational_time
-    lines = read_table(spark, base_dir, "award_lines").select(
-        clean_text("nro_sicop").alias("k"), clean_text("cedula").alias("buyer_tax_id"),
-        clean_text("cedula_proveedor").alias("s"), "fecha_adjud_firme")
-    lines = lines.where(F.col("k").isNotNull() & F.col("buyer_tax_id").isNotNull() & F.col("s").isNotNull()).select(
-        "buyer_tax_id", F.year(parse_relational_time("fecha_adjud_firme")).alias("award_year"), "s")
-    approx = lines.groupBy("buyer_tax_id", "award_year").agg(F.approx_count_distinct("s", rsd).alias("a"))
-    # Small groups are counted exactly: a sketch is only an estimate, and a
-    # group whose estimate is below EXACT_BELOW has few distinct suppliers,
-    # so its exact count is a cheap two-phase distinct aggregate.
-    small = approx.where(F.col("a") < EXACT_BELOW).select(
-        F.col("buyer_tax_id").alias("_b"), F.col("award_year").alias("_y"))
-    same = (F.col("buyer_tax_id") == F.col("_b")) & F.col("award_year").eqNullSafe(F.col("_y"))
-    exact = lines.join(small, same, "left_semi").groupBy("buyer_tax_id", "award_year").agg(
-        F.count_distinct("s").alias("e"))
-    return approx.join(exact.select(F.col("buyer_tax_id").alias("_b"), F.col("award_year").alias("_y"), "e"),
-                       same, "left").select(
-        "buyer_tax_id", "award_year", F.coalesce("e", "a").cast("long").alias("approx_suppliers"))
+    lines = read_table(spark, base_dir, "award_lines").where(clean_text("nro_sicop").isNotNull()).select(
+        clean_text("cedula").alias("buyer_tax_id"), F.year(parse_relational_time("fecha_adjud_firme")).alias("award_year"),
+        clean_text("cedula_proveedor").alias("supplier"))
+    known = lines.where(F.col("buyer_tax_id").isNotNull() & F.col("supplier").isNotNull())
+    return known.groupBy("buyer_tax_id", "award_year").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("supplier", lg_size)).alias("approx_suppliers"))
 
 
 def schema_drift_audit(spark: SparkSession, base_dir: str, expected: dict | None = None) -> DataFrame:
@@ -759,7 +748,9 @@ def schema_drift_audit(spark: SparkSession, base_dir: str, expected: dict | None
         path = os.path.join(base_dir, f"{ds}.parquet")
         try:
             cols = spark.read.parquet(path).columns
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             continue
         present.append(ds)
         actual_rows += [(ds, c.strip()) for c in cols if c not in ("period", "row_pos")]

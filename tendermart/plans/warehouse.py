@@ -70,9 +70,9 @@ def load_mart(ws: Workspace, canon: Canonical, known_entities: DataFrame) -> Mar
     wins = winning_runs(cands)
     items, awards, award_items = replace_children(canon, wins)
     process_buyers = in_winning_run(bmen, wins).select(
-        "process_id", F.col("entity_id").alias("buyer_id")).where(F.col("buyer_id").isNotNull()).distinct()
+        "process_id", F.col("entity_id").alias("buyer_id"), F.col("entity_key").alias("buyer_key")).where(F.col("buyer_id").isNotNull()).distinct()
     award_suppliers = in_winning_run(smen, wins).where(F.col("award_id").isNotNull()).select(
-        "award_id", F.col("entity_id").alias("supplier_id")).where(F.col("supplier_id").isNotNull()).distinct()
+        "award_id", F.col("entity_id").alias("supplier_id"), F.col("entity_key").alias("supplier_key")).where(F.col("supplier_id").isNotNull()).distinct()
     return MartTables(
         canon=canon,
         processes=ws.write("processes", upsert_headers(cands)),
@@ -119,6 +119,11 @@ PUBLISH_ORDER = ("buyers", "suppliers", "processes", "items", "awards", "award_i
                  "process_buyers")
 
 
+def flat_columns(df: DataFrame) -> DataFrame:
+    """`df` without its struct, array and map columns."""
+    return df.select(*[name for name, kind in df.dtypes if not kind.startswith(("struct", "array", "map"))])
+
+
 def publish_mart(mart: MartTables, url: str, properties: dict[str, str], schema: str = "mart",
                  batch_size: int = 1000, connections: int = 8, mode: str = "overwrite") -> None:
     """Write the finished mart tables to a relational database over JDBC.
@@ -126,10 +131,11 @@ def publish_mart(mart: MartTables, url: str, properties: dict[str, str], schema:
     Each table is written by at most `connections` tasks at once (the write
     is coalesced, never shuffled), each inserting in batches of
     `batch_size` rows, so the database sees a bounded number of sessions
-    whatever the size of the cluster. `properties` carries the driver class
-    and credentials."""
+    whatever the size of the cluster. Nested columns, which a relational table
+    cannot hold, are left out. `properties` carries the driver class and
+    credentials."""
     for name in PUBLISH_ORDER:
-        df: DataFrame = getattr(mart, name)
+        df = flat_columns(getattr(mart, name))
         (df.coalesce(connections).write.mode(mode)
          .option("batchsize", str(batch_size)).option("numPartitions", str(connections))
          .jdbc(url, f"{schema}.{name}", properties=properties))

@@ -71,8 +71,3 @@ def source_row(spark: SparkSession, base_dir: str, source_key: str):
     if not rows:
         raise ValueError(f"unknown source {source_key!r}")
     return rows[0]
-
-
-def sources_of_shape(spark: SparkSession, base_dir: str, shape: str) -> list:
-    cat = read_table(spark, base_dir, "source_catalog").where(F.col("shape") == shape)
-    return cat.orderBy("sort_order", "source_key").collect()
