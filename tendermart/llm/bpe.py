@@ -15,7 +15,8 @@ import base64
 import heapq
 import os
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 LEAF_BYTES = 48
 # Window bytes from which merging keeps its pairs in a heap.
 HEAP_BYTES = 512
-# Words and token pairs that a worker remembers.
-CACHE_WORDS = 300_000
+# Words, pieces of words and token pairs that a worker remembers, each.
+CACHE_WORDS = 400_000
 # Tokens decoded at once.
 BLOCK_TOKENS = 1 << 16
 
@@ -43,6 +44,22 @@ BLOCK_TOKENS = 1 << 16
 _NO_TOKEN = 1 << 62
 
 
+class _Known(dict):
+    """Packed tokens of short texts, worked out when first asked for."""
+
+    def __init__(self, pack: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.pack = pack
+
+    def __missing__(self, text: str) -> bytes:
+        packed = self.pack(text)
+        if len(text) <= LEAF_BYTES:
+            if len(self) >= CACHE_WORDS:
+                self.clear()
+            self[text] = packed
+        return packed
+
+
 class BytePairCodec:
     """Encodes and decodes with one table of token ranks."""
 
@@ -52,25 +69,26 @@ class BytePairCodec:
         self.token_bytes = {rank: token for token, rank in self.ranks.items()}
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.word_start = re.compile(r"(?= )(?<=\S)")
-        self._words: dict[str, list[int]] = {}
+        self._words = _Known(self._pack_word)
+        self._pieces = _Known(self._pack_piece)
         self._stable: dict[tuple[int, int], bool] = {}
 
     def encode(self, text: str) -> list[int]:
-        """Token ids of a whole text. No piece runs from a non-space into a
-        space, so the words that start there are encoded on their own; a word
-        seen before is looked up."""
-        ids: list[int] = []
-        known = self._words
-        for word in self.word_start.split(text):
-            tokens = known.get(word)
-            if tokens is None:
-                tokens = [token for piece in self.pattern.findall(word) for token in self.encode_piece(piece.encode())]
-                if len(word) <= LEAF_BYTES:
-                    if len(known) >= CACHE_WORDS:
-                        known.clear()
-                    known[word] = tokens
-            ids += tokens
-        return ids
+        """Token ids of a whole text."""
+        return np.frombuffer(self.pack(text), "<u4").tolist()
+
+    def pack(self, text: str) -> bytes:
+        """Token ids of a whole text as little-endian unsigned 32-bit integers. No
+        piece runs from a non-space into a space, so the words that start there are
+        encoded on their own; words and pieces seen before are looked up."""
+        return b"".join(map(self._words.__getitem__, self.word_start.split(text)))
+
+    def _pack_word(self, word: str) -> bytes:
+        return b"".join(map(self._pieces.__getitem__, self.pattern.findall(word)))
+
+    def _pack_piece(self, piece: str) -> bytes:
+        tokens = self.encode_piece(piece.encode())
+        return struct.pack(f"<{len(tokens)}I", *tokens)
 
     def encode_piece(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
@@ -189,7 +207,7 @@ def encode(df: DataFrame, text: str = "text", ids: str = "token_ids", tokenizer_
     def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(ranks.value)
         for texts in batches:
-            yield pd.Series([np.array(codec.encode(t), "<u4").tobytes() if t else b"" for t in texts], dtype=object)
+            yield pd.Series([codec.pack(t) if t else b"" for t in texts], dtype=object)
 
     return in_small_batches(df).withColumn(ids, encode_texts(F.col(text)))
 
