@@ -47,15 +47,22 @@ def listing_pages_for(pages: DataFrame, url_template: str) -> DataFrame:
     return pages.where(F.col("url").startswith(url_template))
 
 
+def _of_periods(df: DataFrame, periods: list[str] | None) -> DataFrame:
+    """The rows of some package months; registries without a month belong to all."""
+    return df if periods is None or "period" not in df.columns else df.where(F.col("period").isin(periods))
+
+
 def default_run_month(spark: SparkSession) -> str:
     """Current month as YYYYMM, the default label of a snapshot run."""
     return spark.range(1).select(F.date_format(F.current_date(), "yyyyMM")).first()[0]
 
 
 def source_canonical(spark: SparkSession, base_dir: str, row, ocds_source: str | None = None,
-                     run_period: str | None = None, ws=None, monthly: bool = False) -> Canonical | None:
+                     run_period: str | None = None, ws=None, monthly: bool = False,
+                     periods: list[str] | None = None) -> Canonical | None:
     """Canonical candidates of one catalogue source, or None when no landed
-    table belongs to it. With a workspace `ws`, the per-row stage each shape
+    table belongs to it. `periods` limits a historical source to the lines, notices
+    and records of these package months. With a workspace `ws`, the per-row stage each shape
     shares between its frames (prepared lines, parsed records, extracted
     listing rows) is written once and read back."""
     shape = row["shape"]
@@ -63,13 +70,14 @@ def source_canonical(spark: SparkSession, base_dir: str, row, ocds_source: str |
         lambda name, df: df)
     if shape == "relational":
         src = RelationalSource.from_row(row)
-        tables = relational_tables(spark, base_dir)
+        tables = {name: _of_periods(df, periods) for name, df in relational_tables(spark, base_dir).items()}
         lines = keep("lines", prepare_lines(tables, src, per_period=monthly))
         return normalise_relational(tables, src, per_period=monthly, lines=lines)
     if shape == "ocds":
         if ocds_source is not None and row["source_key"] != ocds_source:
             return None
-        parsed = keep("records", parse_records(read_table(spark, base_dir, "release_records")))
+        parsed = keep("records", parse_records(_of_periods(
+            read_table(spark, base_dir, "release_records"), periods)))
         return normalise_releases(parsed, ReleaseSource.from_row(row))
     if shape == "listing":
         pages = listing_pages_for(read_table(spark, base_dir, "listing_pages"), row["url_template"])

@@ -27,18 +27,25 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-class Workspace:
-    """A new folder of written tables; Spark deletes it when the application ends."""
+class Folder:
+    """A folder of written tables that stays."""
 
-    def __init__(self, spark: SparkSession, label: str) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = f"{shared_root(spark)}/tendermart/{label}-{uuid.uuid4().hex}"
-        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        files.mkdirs(hadoop_path)
-        files.deleteOnExit(hadoop_path)
+        self.path = path
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """`df` written as table `name` and read back."""
         df.write.parquet(f"{self.path}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+
+class Workspace(Folder):
+    """A new folder of written tables; Spark deletes it when the application ends."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        super().__init__(spark, f"{shared_root(spark)}/tendermart/{label}-{uuid.uuid4().hex}")
+        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(hadoop_path)
+        files.deleteOnExit(hadoop_path)
