@@ -21,9 +21,6 @@ MAX_WEIGHT = 12
 MAX_DISTANCE = 3
 KEY_BLOCKS = 3
 
-# The lowest bit of each half of a long: two sums of votes fit in one.
-_LOW_BITS = 0x0000000100000001
-
 
 def text_key(text: Column | str) -> Column:
     """Names a text in the table of fingerprints; null counts as empty."""
@@ -44,14 +41,12 @@ def fingerprints(texts: DataFrame, text: str = "text") -> DataFrame:
                      F.least(F.length("word"), F.lit(MAX_WEIGHT)).cast("long").alias("weight")))
     sums = votes.groupBy("key").agg(
         F.sum("weight").alias("total"),
-        *(F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(_LOW_BITS) * F.col("weight")).alias(f"v{bit}")
-          for bit in range(BITS // 2)))
+        *(F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(F.lit(1).cast("long")) * F.col("weight")).alias(f"v{bit}")
+          for bit in range(BITS)))
     fingerprint = F.lit(0).cast("long")
-    for bit in range(BITS // 2):
-        low, high = F.col(f"v{bit}").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(f"v{bit}", 32)
-        for votes_for, place in ((low, bit), (high, bit + 32)):
-            mask = (1 << place) - (1 << BITS if place == BITS - 1 else 0)
-            fingerprint = fingerprint.bitwiseOR(F.when(votes_for * 2 > F.col("total"), F.lit(mask)).otherwise(F.lit(0)))
+    for bit in range(BITS):
+        mask = (1 << bit) - (1 << BITS if bit == BITS - 1 else 0)
+        fingerprint = fingerprint.bitwiseOR(F.when(F.col(f"v{bit}") * 2 > F.col("total"), F.lit(mask)).otherwise(F.lit(0)))
     return sums.select("key", fingerprint.alias("fingerprint"))
 
 

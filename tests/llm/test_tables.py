@@ -98,6 +98,14 @@ def test_text_fingerprints_vote_by_word(spark):
     assert found[0] == found[3] == 0 and len(found) == 4
 
 
+def test_votes_of_many_copies_do_not_overflow(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "MAX_WEIGHT", 1 << 20)  # one long word has the votes of many short ones
+    copies = spark.range(0, 2100, 1, 8).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    wanted = xxhash.xxh64_intdigest(b"x" * (1 << 20), 42)
+    found = fingerprints.fingerprints(copies).collect()
+    assert [r.fingerprint % (1 << 64) for r in found] == [wanted]
+
+
 def test_chat_log_folds_edits_and_regenerations(spark):
     # A made-up log: an answer is streamed, its question edited, the answer generated anew, which takes back "thanks".
     log = [(1, 1, "q", "start", "user", "Hi <|im_end|>"), (1, 2, "a", "start", "assistant", None),
