@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +29,20 @@ ARTICLE_TAGS = ("article", "main")
 
 # Elements whose text is no text of the page.
 HIDDEN = frozenset("script style template noscript svg math iframe object select button textarea head title".split())
-# Elements that are not part of an article, and names in class, id or role that say so.
+# Elements that are not part of an article, and names in class, id or role that say so: such
+# a word alone, or with words that only add its place or shape. `has-sidebar` is no sidebar.
 ASIDE_TAGS = frozenset("nav footer aside form dialog menu".split())
-ASIDE_NAMES = re.compile(
-    r"^(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?s?|banners?|nav(?:bar|igation)?|menus?|breadcrumbs?|"
-    r"sidebars?|aside|footers?|headers?|masthead|comments?|disqus|respond|repl(?:y|ies)|related|recommend(?:ed|ations?)|"
+_ASIDE = (
+    r"(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?s?|banners?|nav(?:bar|igation)?|menus?|breadcrumbs?|"
+    r"sidebars?|aside|footers?|comments?|disqus|respond|repl(?:y|ies)|related|recommend(?:ed|ations?)|"
     r"share|sharing|social|cookies?|consent|notices?|alerts?|popups?|modals?|subscribe|subscription|newsletter|signup|"
-    r"login|search|widgets?|pagination|pager|toolbar|copyright|contentinfo|complementary)$")
+    r"login|search|widgets?|pagination|pager|toolbar|copyright|contentinfo|complementary)")
+_BEFORE = r"(?:(?:site|page|main|global|primary|secondary|top|bottom|left|right|header|post|article|entry|story|blog)-)*"
+_AFTER = (r"(?:area|bar|block|body|bottom|box|buttons?|container|form|group|inner|items?|left|links?|list|panel|right|section|"
+          r"slot|top|unit|wrap|wrapper|posts|articles|stories|[0-9]+)")
+ASIDE_NAMES = re.compile(rf"{_BEFORE}{_ASIDE}(?:-(?:{_ASIDE}|{_AFTER}))*")
+# Headers are part of an article if they stand in one.
+HEADER_NAMES = re.compile(rf"{_BEFORE}(?:headers?|masthead)(?:-{_AFTER})*")
 # Elements that end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -48,22 +57,68 @@ WORD, ASIDE_WORD, TAG = 1.0, -0.3, -0.3
 LEAST_SEEN = 20
 
 
+class Element:
+    """An open container, and what its names say."""
+
+    def __init__(self, tag: str, names: str, around: list[Element]) -> None:
+        names = names.lower()
+        whole = [re.sub(r"[_-]+", "-", name) for name in names.split()]
+        self.tag = tag
+        self.name = " ".join([tag, *sorted(set(re.split(r"[\s_-]+", names)) - {""})])
+        self.named_aside = any(map(ASIDE_NAMES.fullmatch, whole))
+        self.header = tag == "header" or any(map(HEADER_NAMES.fullmatch, whole))
+        self.around = tuple(around) if tag in ARTICLE_TAGS else ()
+        self.holds_article = tag == "body"
+
+
+class Block(NamedTuple):
+    containers: tuple[str, ...]  # names of the elements around it; of those around the whole article, only the innermost
+    aside: bool
+    tags: int  # before it
+    text: str
+
+
+def _is_aside(elements: tuple[Element, ...]) -> bool:
+    inside = False
+    for element in elements:
+        if element.tag in ARTICLE_TAGS:
+            inside = True
+        elif not element.holds_article and (element.tag in ASIDE_TAGS or element.named_aside
+                                            or (element.header and not inside)):
+            return True
+    return False
+
+
 class PageTokens(HTMLParser):
-    """Reads a page into blocks of text: (elements around it, tags before it, text)."""
+    """Reads a page into blocks of text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], int, str]] = []
-        self._open: list[tuple[str, str]] = []
+        self._found: list[tuple[tuple[Element, ...], int, str]] = []
+        self._open: list[Element] = []
         self._hidden: list[str] = []
         self._text: list[str] = []
         self._tags = 0
 
-    def read(self, html: str) -> list[tuple[tuple[str, ...], int, str]]:
+    def read(self, html: str) -> list[Block]:
         self.feed(html)
         self.close()
         self._end_block()
-        return self.blocks
+        self._mark_holders()
+        return [Block(tuple(e.name for e in elements if not e.holds_article or e is elements[-1]), _is_aside(elements), tags, text)
+                for elements, tags, text in self._found]
+
+    def _mark_holders(self) -> None:
+        """Mark what is around the longest article and the longest <main>: no aside, whatever its name."""
+        words: Counter[Element] = Counter()
+        for elements, _, text in self._found:
+            for element in elements:
+                if element.tag == "main" or (element.tag == "article" and not element.named_aside):  # a comment may be one
+                    words[element] += text.count(" ") + 1
+        for tag in ARTICLE_TAGS:
+            longest = max((element for element in words if element.tag == tag), key=words.__getitem__, default=None)
+            for element in longest.around if longest else ():
+                element.holds_article = element.tag not in ARTICLE_TAGS
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in HIDDEN:
@@ -77,7 +132,7 @@ class PageTokens(HTMLParser):
         self._tags += 1
         if tag in CONTAINERS and tag not in VOID:
             names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-            self._open.append((tag, " ".join([tag, *sorted(set(re.split(r"[\s_-]+", names.lower())) - {""})])))
+            self._open.append(Element(tag, names, self._open))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self._hidden:
@@ -86,7 +141,7 @@ class PageTokens(HTMLParser):
             self._end_block()
         self._tags += 1
         for place in range(len(self._open) - 1, -1, -1):
-            if self._open[place][0] == tag:
+            if self._open[place].tag == tag:
                 del self._open[place:]
                 break
 
@@ -98,44 +153,33 @@ class PageTokens(HTMLParser):
         text = " ".join("".join(self._text).split())
         self._text.clear()
         if text:
-            self.blocks.append((tuple(name for _, name in self._open), self._tags, text))
+            self._found.append((tuple(self._open), self._tags, text))
             self._tags = 0
 
 
-def _usual_score(container: str, inside_article: bool) -> float:
-    tag, *names = container.split(" ")
-    aside = tag in ASIDE_TAGS or (tag == "header" and not inside_article) or any(map(ASIDE_NAMES.match, names))
-    return ASIDE_WORD if aside else WORD
-
-
-def _block_score(containers: tuple[str, ...], weights: dict[str, float]) -> float:
+def _block_score(block: Block, weights: dict[str, float]) -> float:
     """The score of a word: the lowest that any element around it gives."""
-    score, inside = WORD, False
-    for container in containers:
-        usual = _usual_score(container, inside)
-        score = min(score, usual if usual < 0 else weights.get(container, usual))
-        inside |= container.split(" ")[0] in ARTICLE_TAGS
-    return score
+    return ASIDE_WORD if block.aside else min([WORD, *(weights.get(name, WORD) for name in block.containers)])
 
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The blocks of the best region, joined by line ends; empty for a page without text."""
     best, best_sum, start, running = (0, 0), 0.0, 0, 0.0
     blocks = PageTokens().read(html or "")
-    scores = [_block_score(containers, weights) for containers, _, _ in blocks]
-    for i, (score, (_, tags, text)) in enumerate(zip(scores, blocks)):
-        running += weights.get("", TAG) * tags
+    scores = [_block_score(block, weights) for block in blocks]
+    for i, (score, block) in enumerate(zip(scores, blocks)):
+        running += weights.get("", TAG) * block.tags
         if running <= 0:
             start, running = i, 0.0
-        running += score * (text.count(" ") + 1)
+        running += score * (block.text.count(" ") + 1)
         if running > best_sum:
             best, best_sum = (start, i + 1), running
     first, last = best
-    while first > 0 and blocks[first - 1][0] == blocks[first][0]:  # short blocks at the edges of the same element
+    while first > 0 and blocks[first - 1].containers == blocks[first].containers:  # short blocks at the edges of the same element
         first -= 1
-    while 0 < last < len(blocks) and blocks[last][0] == blocks[last - 1][0]:
+    while 0 < last < len(blocks) and blocks[last].containers == blocks[last - 1].containers:
         last += 1
-    return "\n".join(blocks[i][2] for i in range(first, last) if scores[i] > 0)
+    return "\n".join(blocks[i].text for i in range(first, last) if scores[i] > 0)
 
 
 def learn_weights(pages: DataFrame, sample: int = LABELLED_PAGES) -> dict[str, float]:
@@ -153,7 +197,7 @@ def learn_weights(pages: DataFrame, sample: int = LABELLED_PAGES) -> dict[str, f
         for batch in batches:
             rows = []
             for html in batch["html"]:
-                for containers, tags, text in PageTokens().read(html):
+                for containers, _, tags, text in PageTokens().read(html):
                     inside = any(name.split(" ")[0] in ARTICLE_TAGS for name in containers)
                     rows.append((containers[-1] if containers else "", inside, text.count(" ") + 1, tags))
             yield pd.DataFrame(rows, columns=["container", "inside", "words", "tags"])

@@ -130,6 +130,18 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert found == {1: wanted, 2: "", 3: "", 4: "plain words", 5: "open tag"}
 
 
+@pytest.mark.parametrize("around", [
+    '<body class="has-sidebar">%s</body>', '<body class="single comments-open">%s</body>', '<body class="search">%s</body>',
+    '<body><div class="content no-ads">%s</div></body>', '<body><div id="widget"><article>%s</article></div></body>',
+    '<body><form class="search"><main class="ad">%s</main></form></body>',
+    '<body><article><header class="entry-header">%s</header></article></body>'])
+def test_names_of_what_holds_the_article_do_not_hide_it(around):
+    # A made-up page; its comment is an article of its own.
+    comments = '<div id="comments" class="comments-area"><article class="comment-body">I like this text a lot</article></div>'
+    page = around % ("<h1>The title</h1><p>The story has a few words.</p>" + comments)
+    assert main_text.main_text(page, {}) == "The title\nThe story has a few words."
+
+
 def test_main_text_of_marked_articles(spark):
     found = main_text.main_text_report(spark, data_dir("sf0.01"))
     pages = spark.read.parquet(data_dir("sf0.01") + "/pages.parquet")
