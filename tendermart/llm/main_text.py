@@ -2,8 +2,8 @@
 
 A page is a sequence of words and tags. Words score above zero and tags below, each
 by the element it stands in, with weights learned from pages that mark their own
-article. One scan finds the contiguous region with the highest sum. Blocks inside it
-that belong to menus, adverts and the like are left out.
+article. Menus, adverts and the like are taken out with their tags, so that they do not
+split an article. One scan finds the contiguous region of the rest with the highest sum.
 """
 
 from __future__ import annotations
@@ -57,36 +57,40 @@ WORD, ASIDE_WORD, TAG = 1.0, -0.3, -0.3
 LEAST_SEEN = 20
 
 
+def count_words(text: str) -> int:
+    return text.count(" ") + 1 if text else 0
+
+
 class Element:
-    """An open container, and what its names say."""
+    """A container, and what its names say."""
 
-    def __init__(self, tag: str, names: str, around: list[Element]) -> None:
+    def __init__(self, tag: str, names: str, parent: Element | None) -> None:
         names = names.lower()
         whole = [re.sub(r"[_-]+", "-", name) for name in names.split()]
         self.tag = tag
         self.name = " ".join([tag, *sorted(set(re.split(r"[\s_-]+", names)) - {""})])
         self.named_aside = any(map(ASIDE_NAMES.fullmatch, whole))
         self.header = tag == "header" or any(map(HEADER_NAMES.fullmatch, whole))
-        self.around = tuple(around) if tag in ARTICLE_TAGS else ()
+        self.parent = parent
+        self.words = 0
         self.holds_article = tag == "body"
+        self.inside = tag in ARTICLE_TAGS or (parent is not None and parent.inside)
+        self.aside = False
+
+    def around(self) -> Iterator[Element]:
+        """The elements around it, from the inside out."""
+        element = self.parent
+        while element:
+            yield element
+            element = element.parent
 
 
 class Block(NamedTuple):
     containers: tuple[str, ...]  # names of the elements around it; of those around the whole article, only the innermost
+    inside: bool  # an article
     aside: bool
-    tags: int  # before it
-    text: str
-
-
-def _is_aside(elements: tuple[Element, ...]) -> bool:
-    inside = False
-    for element in elements:
-        if element.tag in ARTICLE_TAGS:
-            inside = True
-        elif not element.holds_article and (element.tag in ASIDE_TAGS or element.named_aside
-                                            or (element.header and not inside)):
-            return True
-    return False
+    tags: int  # before it, in the same element
+    text: str  # empty where an element starts or ends after tags alone; then only the innermost container is named
 
 
 class PageTokens(HTMLParser):
@@ -94,7 +98,8 @@ class PageTokens(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self._found: list[tuple[tuple[Element, ...], int, str]] = []
+        self._found: list[tuple[Element | None, int, str]] = []
+        self._elements: list[Element] = []
         self._open: list[Element] = []
         self._hidden: list[str] = []
         self._text: list[str] = []
@@ -104,21 +109,34 @@ class PageTokens(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
-        self._mark_holders()
-        return [Block(tuple(e.name for e in elements if not e.holds_article or e is elements[-1]), _is_aside(elements), tags, text)
-                for elements, tags, text in self._found]
-
-    def _mark_holders(self) -> None:
-        """Mark what is around the longest article and the longest <main>: no aside, whatever its name."""
-        words: Counter[Element] = Counter()
-        for elements, _, text in self._found:
-            for element in elements:
-                if element.tag == "main" or (element.tag == "article" and not element.named_aside):  # a comment may be one
-                    words[element] += text.count(" ") + 1
+        self._find_asides()
+        blocks = []
+        for element, tags, text in self._found:
+            if element is None:
+                blocks.append(Block((), False, False, tags, text))
+                continue
+            outer = [other.name for other in element.around() if not other.holds_article] if text else []
+            blocks.append(Block((*reversed(outer), element.name), element.inside, element.aside, tags, text))
+        return blocks
+
+    def _find_asides(self) -> None:
+        """What is around the longest <article> and the longest <main> is no aside, whatever its name."""
+        for element, _, text in self._found:
+            if element:
+                element.words += count_words(text)
+        for element in reversed(self._elements):
+            if element.parent:
+                element.parent.words += element.words
         for tag in ARTICLE_TAGS:
-            longest = max((element for element in words if element.tag == tag), key=words.__getitem__, default=None)
-            for element in longest.around if longest else ():
-                element.holds_article = element.tag not in ARTICLE_TAGS
+            found = (e for e in self._elements if e.tag == tag and e.words
+                     and (tag == "main" or not e.named_aside))  # a comment may be an <article>
+            longest = max(found, key=lambda element: element.words, default=None)
+            for element in longest.around() if longest else ():
+                element.holds_article |= element.tag not in ARTICLE_TAGS
+        for element in self._elements:
+            own = element.tag in ASIDE_TAGS or element.named_aside or (element.header and not element.inside)
+            element.aside = (own and not element.holds_article and element.tag not in ARTICLE_TAGS) or (
+                element.parent is not None and element.parent.aside)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in HIDDEN:
@@ -129,10 +147,12 @@ class PageTokens(HTMLParser):
             self._end_block()
         elif tag in ("br", "td", "th"):
             self._text.append(" ")
-        self._tags += 1
         if tag in CONTAINERS and tag not in VOID:
+            self._end_tags()
             names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-            self._open.append(Element(tag, names, self._open))
+            self._open.append(Element(tag, names, self._open[-1] if self._open else None))
+            self._elements.append(self._open[-1])
+        self._tags += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self._hidden:
@@ -142,6 +162,7 @@ class PageTokens(HTMLParser):
         self._tags += 1
         for place in range(len(self._open) - 1, -1, -1):
             if self._open[place].tag == tag:
+                self._end_tags()
                 del self._open[place:]
                 break
 
@@ -153,25 +174,43 @@ class PageTokens(HTMLParser):
         text = " ".join("".join(self._text).split())
         self._text.clear()
         if text:
-            self._found.append((tuple(self._open), self._tags, text))
+            self._found.append((self._open[-1] if self._open else None, self._tags, text))
+            self._tags = 0
+
+    def _end_tags(self) -> None:
+        """Leave the tags so far to the element that they stand in."""
+        if self._tags:
+            self._found.append((self._open[-1] if self._open else None, self._tags, ""))
             self._tags = 0
 
 
 def _block_score(block: Block, weights: dict[str, float]) -> float:
     """The score of a word: the lowest that any element around it gives."""
-    return ASIDE_WORD if block.aside else min([WORD, *(weights.get(name, WORD) for name in block.containers)])
+    return min([WORD, *(weights.get(name, WORD) for name in block.containers)])
+
+
+def _without_asides(blocks: list[Block]) -> list[Block]:
+    """The blocks with text that are no asides, each with all tags since the one before that are in none."""
+    kept, tags = [], 0
+    for block in blocks:
+        if not block.aside:
+            tags += block.tags
+            if block.text:
+                kept.append(block._replace(tags=tags))
+                tags = 0
+    return kept
 
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The blocks of the best region, joined by line ends; empty for a page without text."""
     best, best_sum, start, running = (0, 0), 0.0, 0, 0.0
-    blocks = PageTokens().read(html or "")
+    blocks = _without_asides(PageTokens().read(html or ""))
     scores = [_block_score(block, weights) for block in blocks]
     for i, (score, block) in enumerate(zip(scores, blocks)):
         running += weights.get("", TAG) * block.tags
         if running <= 0:
             start, running = i, 0.0
-        running += score * (block.text.count(" ") + 1)
+        running += score * count_words(block.text)
         if running > best_sum:
             best, best_sum = (start, i + 1), running
     first, last = best
@@ -197,9 +236,9 @@ def learn_weights(pages: DataFrame, sample: int = LABELLED_PAGES) -> dict[str, f
         for batch in batches:
             rows = []
             for html in batch["html"]:
-                for containers, _, tags, text in PageTokens().read(html):
-                    inside = any(name.split(" ")[0] in ARTICLE_TAGS for name in containers)
-                    rows.append((containers[-1] if containers else "", inside, text.count(" ") + 1, tags))
+                for block in PageTokens().read(html):
+                    rows.append((block.containers[-1] if block.containers else "", block.inside,
+                                 count_words(block.text), block.tags))
             yield pd.DataFrame(rows, columns=["container", "inside", "words", "tags"])
 
     counted = labelled.orderBy(F.xxhash64("html")).limit(sample).mapInPandas(

@@ -142,6 +142,15 @@ def test_names_of_what_holds_the_article_do_not_hide_it(around):
     assert main_text.main_text(page, {}) == "The title\nThe story has a few words."
 
 
+def test_long_asides_do_not_split_an_article():
+    # A made-up page: a lead, a contents list, the story, a form and a closing line in another element.
+    lead, story, end = "lead " * 39 + "lead", "story " * 99 + "story", "That was all of it for today."
+    contents = "<nav><ul>" + "<li><a>one two three</a></li>" * 20 + "</ul></nav>"
+    form = "<form>" + "<p><label>your name here</label><input></p>" * 40 + "</form>"
+    page = f"<body><div class='post'><p>{lead}</p>{contents}<p>{story}</p>{form}<section><p>{end}</p></section></div></body>"
+    assert main_text.main_text(page, {}) == f"{lead}\n{story}\n{end}"
+
+
 def test_main_text_of_marked_articles(spark):
     found = main_text.main_text_report(spark, data_dir("sf0.01"))
     pages = spark.read.parquet(data_dir("sf0.01") + "/pages.parquet")
