@@ -136,9 +136,10 @@ def mix_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, workspace: Workspace) -> DataFrame:
-    """The mix itself: each row of `docs` as often as the mix takes it. Where a source's
-    last document is taken in part, its copy is cut to the first words. Rows with equal
-    doc_id, source and number of words get the same copies."""
+    """The mix itself: each row of `docs` as often as the mix takes it, always whole. Where
+    the mix takes a source's last document in part, the nearer number of copies is taken,
+    so a source may miss its target by half a document. Rows with equal doc_id, source and
+    number of words get the same copies."""
     key = ["doc_id", "source", "size"]
     sized = docs.withColumn("size", count_words("text"))
     sizes = workspace.write("sizes", sized.select(*key, F.lit(1.0).alias("prior")))
@@ -147,10 +148,6 @@ def mixed_documents(docs: DataFrame, workspace: Workspace) -> DataFrame:
     taken = mixed.select(*(F.col(name).alias(f"_{name}") for name in key), F.col("taken").alias("_taken"))
     rows = sized.join(taken, (F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source"))
                               & (F.col("size") == F.col("_size"))))
-    whole, rest = F.floor(F.col("_taken") / F.col("size")), F.col("_taken") % F.col("size")
-    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
-    cut = F.array_join(F.slice(words, 1, rest.cast("int")), " ")
-    copies = F.when(whole > 0, F.array_repeat("text", whole.cast("int"))).otherwise(F.array().cast("array<string>"))
-    copies = F.when(rest > 0, F.array_append(copies, cut)).otherwise(copies)
-    rows = rows.withColumn("text", F.explode(copies)).withColumn("n_chars", F.length("text").cast("long"))
+    copies = F.floor(F.col("_taken") / F.col("size") + 0.5).cast("int")
+    rows = rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
     return rows.select(docs.columns)

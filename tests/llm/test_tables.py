@@ -156,6 +156,15 @@ def test_mix_meets_its_targets(spark, workspace):
     assert abs(sum(len(r.text.split()) for r in mixed.collect()) - 1.5 * total) < 20
 
 
+def test_the_mix_never_shortens_a_text(spark, workspace):
+    rows = [(i, source, f"{source} {i}\n\n" + "line\n" * (97 + 10 * i)) for i in range(5) for source in "abc"]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("n_chars", F.length("text").cast("long"))
+    mixed = mixing.mixed_documents(docs, workspace).collect()
+    assert mixed and {(r.doc_id, r.source, r.text) for r in mixed} <= set(rows) and all(r.n_chars == len(r.text) for r in mixed)
+    total = sum(len(text.split()) for _, _, text in rows)
+    assert abs(sum(len(r.text.split()) for r in mixed) - 1.5 * total) <= 3 * 140 / 2
+
+
 def test_rates_stay_under_the_cap(spark, workspace):
     rows = [("a", 1.0, 100), ("a", 0.1, 100), ("b", 3.0, 50)]
     targets = spark.createDataFrame([("a", 220.0), ("b", 25.0)], "source string, target double")
