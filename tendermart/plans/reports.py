@@ -667,14 +667,36 @@ LEFT JOIN mart ON mart.run_id = l.run_id
 """
 
 
-def restart_interrupted_run(spark: SparkSession, base_dir: str) -> DataFrame:
+def restart_interrupted_run(spark: SparkSession, base_dir: str, mart: str | None = None) -> DataFrame:
     """(source, period) pairs whose latest run is RUNNING or ERROR and that
-    never succeeded: the pairs to reload after a stop."""
+    never succeeded. Runs that never ended are closed as ERROR, and the pairs
+    are loaded again, a run each, into the lasting mart in folder `mart`, by
+    default one that goes when the application ends. Where no landed table
+    belongs to a source, its new runs end as ERROR."""
+    from tendermart.plans.inputs import catalog_rows
+    from tendermart.plans.loads import LastingMart, NothingLanded
+    from tendermart.storage import Workspace
     h = read_table(spark, base_dir, "run_history")
     latest = h.withColumn("_l", _latest_flag(h)).where("_l")
     ok = h.where(F.col("status") == "SUCCESS").select("source", "period").distinct()
-    return latest.where(F.col("status").isin("RUNNING", "ERROR")).join(ok, ["source", "period"], "left_anti").select(
+    pairs = latest.where(F.col("status").isin("RUNNING", "ERROR")).join(ok, ["source", "period"], "left_anti").select(
         "source", "period", F.col("run_id").alias("latest_run_id"), F.col("status").alias("latest_status"))
+    months: dict[str, list[str]] = {}
+    for pair in pairs.orderBy("source", "period").collect():
+        months.setdefault(pair.source, []).append(pair.period)
+    target = LastingMart(spark, mart or Workspace(spark, "restart").path)
+    target.close_interrupted(h)
+    sources = catalog_rows(spark, base_dir)
+    ocds_source = next((s["source_key"] for s in sources if s["shape"] == "ocds"), None)
+    for source in sources:
+        periods = months.get(source["source_key"], [])
+        # A snapshot of current listings is a load of its own.
+        for load in [[p] for p in periods] if source["mode"] == "current" else [periods] if periods else []:
+            try:
+                target.load(base_dir, source["source_key"], load, ocds_source=ocds_source)
+            except NothingLanded:
+                pass  # the ledger says so
+    return pairs
 
 
 # Reference SQL of `restart_interrupted_run` (DuckDB dialect).
