@@ -35,8 +35,12 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 LEAF_BYTES = 48
 # Window bytes from which merging keeps its pairs in a heap.
 HEAP_BYTES = 512
-# Words, pieces of words and token pairs that a worker remembers, each.
-CACHE_WORDS = 400_000
+# Bytes of words, and of pieces of words, that a worker remembers.
+CACHE_BYTES = 64 << 20
+# What Python takes for an entry besides its text and tokens.
+ENTRY_BYTES = 190
+# Pairs of tokens that a worker remembers.
+CACHE_PAIRS = 100_000
 # Tokens decoded at once.
 BLOCK_TOKENS = 1 << 16
 
@@ -50,12 +54,15 @@ class _Known(dict):
     def __init__(self, pack: Callable[[str], bytes]) -> None:
         super().__init__()
         self.pack = pack
+        self.taken = 0
 
     def __missing__(self, text: str) -> bytes:
         packed = self.pack(text)
         if len(text) <= LEAF_BYTES:
-            if len(self) >= CACHE_WORDS:
+            self.taken += ENTRY_BYTES + len(text) + len(packed)
+            if self.taken > CACHE_BYTES:
                 self.clear()
+                self.taken = 0
             self[text] = packed
         return packed
 
@@ -116,7 +123,7 @@ class BytePairCodec:
     def stable(self, left: int, right: int) -> bool:
         found = self._stable.get((left, right))
         if found is None:
-            if len(self._stable) >= CACHE_WORDS:
+            if len(self._stable) >= CACHE_PAIRS:
                 self._stable.clear()
             found = self.merge(self.token_bytes[left] + self.token_bytes[right]) == [left, right]
             self._stable[left, right] = found
@@ -227,14 +234,30 @@ def decode(df: DataFrame, ids: str = "token_ids", decoded: str = "decoded", toke
     return in_small_batches(df).withColumn(decoded, decode_ids(F.col(ids)))
 
 
+def encode_and_back(df: DataFrame, text: str = "text", coded: str = "coded", tokenizer_dir: str | None = None,
+                    rank_file: str = RANK_FILE) -> DataFrame:
+    """Add `coded`: a struct of `token_ids`, as `encode` gives them, and `decoded`, the bytes
+    that these ids stand for. One Python worker does both."""
+    ranks = _ranks(df.sparkSession, tokenizer_dir, rank_file)
+
+    @F.pandas_udf("struct<token_ids: binary, decoded: binary>")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(ranks.value)
+        for texts in batches:
+            packed = [codec.pack(t) if t else b"" for t in texts]
+            yield pd.DataFrame({"token_ids": packed, "decoded": [codec.decode(np.frombuffer(p, "<u4").tolist()) for p in packed]},
+                               dtype=object)
+
+    return in_small_batches(df).withColumn(coded, both(F.col(text)))
+
+
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document, decode the ids, and return the number of tokens
     with digests of the ids and of the decoded bytes."""
     docs = spark.read.parquet(table_path(base_dir, "documents")).select("doc_id", "text")
-    coded = decode(encode(docs))
-    return coded.select(
+    return encode_and_back(docs).select(
         "doc_id",
-        F.expr("octet_length(token_ids) div 4").cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.expr("octet_length(coded.token_ids) div 4").cast("long").alias("n_tokens"),
+        F.sha2("coded.token_ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
