@@ -36,10 +36,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packed token ids of every document, and whether they decode to its text again."""
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "lang", "text")))
-    return coded.select("doc_id", "source", "lang", "token_ids",
-                        F.expr("octet_length(token_ids) div 4").cast("long").alias("n_tokens"),
-                        (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("round_trip"))
+    coded = bpe.encode_and_back(docs.select("doc_id", "source", "lang", "text"))
+    ids = F.col("coded.token_ids")
+    return coded.select("doc_id", "source", "lang", ids.alias("token_ids"), (F.octet_length(ids) / 4).cast("long").alias("n_tokens"),
+                        (F.col("coded.decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("round_trip"))
 
 
 STAGES = [
