@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermart.sources.tables import table_path
+from tendermart.storage import Workspace
 
 MIN_DOCUMENTS = 3
 MIN_CHARS = 20
@@ -24,7 +25,8 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), UPPER, LOWER)
 
 
-def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, workspace: Workspace, min_documents: int = MIN_DOCUMENTS,
+                        min_chars: int = MIN_CHARS) -> DataFrame:
     """(document, text, n_lines, n_dropped) for each row of `docs` (doc_id, text, ...).
 
     `document` is the whole row as it came, so its columns may have any names. A line whose
@@ -44,6 +46,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min
              .select("owner", "version", "at", F.xxhash64(F.lit(1), key).alias("h1"), F.xxhash64(F.lit(2), key).alias("h2")))
     repeated = (lines.groupBy("h1", "h2").agg(F.count_distinct("owner").alias("documents"), F.max("owner").alias("keeper"))
                 .where(F.col("documents") >= min_documents).drop("documents"))
+    # Written, so that the join shuffles both sides itself and can split the rows of a very common line.
+    repeated = workspace.write("repeated", repeated)
     dropped = (lines.join(repeated, ["h1", "h2"]).where("owner <> keeper").groupBy("owner", "version")
                .agg(F.collect_set("at").alias("dropped")))
     rows = docs.select(F.struct("*").alias("document"), owner.alias("owner"), version.alias("version"), text.alias("text"))
@@ -59,7 +63,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min
 def repeated_lines_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines found and dropped in every document, with a digest of the text that stays."""
     docs = spark.read.parquet(table_path(base_dir, "documents")).select("doc_id", "text")
-    return drop_repeated_lines(docs).select("document.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    found = drop_repeated_lines(docs, Workspace(spark, "repeated-lines"))
+    return found.select("document.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 # Reference SQL of `repeated_lines_report` (DuckDB dialect).

@@ -25,17 +25,18 @@ def test_repeated_lines_equal_the_reference_sql(spark, folder):
 
 
 def test_repeated_lines_of_odd_rows(spark):
+    drop = lambda docs: repeated_lines.drop_repeated_lines(docs, Workspace(spark, "test"))
     menu, own = "Home | Products | About us", "A line that only one document has"
     rows = [(1, f"{menu}\n{own} 1\n\n"), (2, f" {menu.upper()}\t\n{menu}"), (3, f"{menu}\r\nshort\nshort"), (3, f"{own} 3\n{menu}"),
             (4, "short"), (5, "short\n"), (6, None), (7, ""), (None, menu), (None, menu), (8, "\n".join(f"{own} {i}" for i in range(30_000)))]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"n_lines": F.lit("mine"), "owner": F.lit(5)})
-    found = {(r.document.doc_id, r.document.text): (r.text, r.n_lines, r.n_dropped) for r in repeated_lines.drop_repeated_lines(docs).collect()}
+    found = {(r.document.doc_id, r.document.text): (r.text, r.n_lines, r.n_dropped) for r in drop(docs).collect()}
     assert all(text == (before or "") or doc in (None, 1, 2) for (doc, before), (text, *_) in found.items())
     assert found[rows[0]] == (f"{own} 1\n\n", 4, 1) and found[rows[1]] == ("", 2, 2) and found[None, menu] == ("", 1, 1)
     assert found[6, None] == found[7, ""] == ("", 1, 0) and found[rows[-1]][1:] == (30_000, 0) and len(found) == len(rows) - 1
-    kept = repeated_lines.drop_repeated_lines(docs)
+    kept = drop(docs)
     assert {r.document.n_lines for r in kept.collect()} == {"mine"} and kept.count() == len(rows)
-    assert repeated_lines.drop_repeated_lines(docs.limit(0)).isEmpty()
+    assert drop(docs.limit(0)).isEmpty()
 
 
 def test_united_automata_sum_their_counts():
