@@ -1130,40 +1130,3 @@ SELECT strftime(m, '%Y%m') AS period,
 FROM source_catalog c, range(DATE '2019-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(m)
 WHERE c.source_key = 'cr_awards'
 """
-
-
-def backfill_pending_periods(spark: SparkSession, base_dir: str, source_key: str = "cr_awards",
-                             text: str = "201901-202412", force: bool = False, mart: str | None = None) -> DataFrame:
-    """Months of a range for a source, marked skipped when a successful run
-    already loaded them (never for a forced backfill or a current-state
-    source). The others are loaded, a run each, into the lasting mart in folder
-    `mart`, by default one that goes when the application ends."""
-    from tendermart.functions.periods import expand_periods as expand
-    from tendermart.plans.loads import LastingMart
-    from tendermart.storage import Workspace
-    cat = read_table(spark, base_dir, "source_catalog")
-    mode = cat.where(F.col("source_key") == source_key).select("mode").first()["mode"]
-    months = expand(spark, cat, source_key, text)
-    done = read_table(spark, base_dir, "run_history").where(
-        (F.col("status") == "SUCCESS") & (F.col("source") == source_key)).select("period").distinct()
-    flagged = months.join(done.withColumn("_done", F.lit(True)), "period", "left")
-    skip = F.lit(False) if (force or mode == "current") else F.coalesce("_done", F.lit(False))
-    rows = flagged.select(F.lit(source_key).alias("source_key"), "period", "source_url", skip.alias("skipped"))
-    pending = [r.period for r in rows.where("not skipped").collect()]
-    if pending:
-        LastingMart(spark, mart or Workspace(spark, "backfill").path).load(base_dir, source_key, pending, force)
-    return rows
-
-
-# Reference SQL of `backfill_pending_periods` for its defaults: cr_awards,
-# 201901-202412, not forced (DuckDB dialect).
-BACKFILL_PENDING_PERIODS_SQL = """
-SELECT c.source_key, strftime(m, '%Y%m') AS period,
-       replace(replace(replace(c.url_template, '{period}', strftime(m, '%Y%m')),
-                       '{year}', strftime(m, '%Y')), '{month}', CAST(month(m) AS VARCHAR)) AS source_url,
-       c.mode <> 'current' AND EXISTS (
-         SELECT 1 FROM run_history h
-         WHERE h.source = c.source_key AND h.period = strftime(m, '%Y%m') AND h.status = 'SUCCESS') AS skipped
-FROM source_catalog c, range(DATE '2019-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(m)
-WHERE c.source_key = 'cr_awards'
-"""

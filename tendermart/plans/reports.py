@@ -528,41 +528,6 @@ def fuzzy_entity_search(spark: SparkSession, base_dir: str, queries: DataFrame |
 # --- loads -----------------------------------------------------------------------------------
 
 
-def _children_counts(m: MartTables) -> DataFrame:
-    a = m.awards.groupBy("process_id").agg(F.count_distinct("award_id").alias("award_count"))
-    i = m.items.groupBy("process_id").agg(F.count_distinct("item_id").alias("item_count"))
-    b = m.process_buyers.groupBy("process_id").agg(F.count_distinct("buyer_id").alias("buyer_count"))
-    return m.processes.select("process_id").join(a, "process_id", "left").join(i, "process_id", "left").join(
-        b, "process_id", "left").select(
-        "process_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
-                        ("award_count", "item_count", "buyer_count")])
-
-
-def load_relational_period(spark: SparkSession, base_dir: str, source_key: str = "cr_awards") -> DataFrame:
-    """Mart processes of the relational source after loading every period."""
-    m = _mart(spark, base_dir)
-    p = m.processes.where(F.col("source_key") == source_key)
-    return p.join(_children_counts(m), "process_id").select(
-        "process_id", "source_record_id", "process_status", "publication_date", "buyer_tax_id", "award_count",
-        "item_count", "data_quality_status")
-
-
-def load_ocds_period(spark: SparkSession, base_dir: str, source_key: str = "gt_releases") -> DataFrame:
-    """Mart processes of the OCDS source after loading every package."""
-    m = _mart(spark, base_dir)
-    p = m.processes.where(F.col("source_key") == source_key)
-    return p.join(_children_counts(m), "process_id").select(
-        "process_id", "source_record_id", "process_status", "publication_date", "award_count", "buyer_count",
-        "data_quality_status")
-
-
-def refresh_listing_snapshot(spark: SparkSession, base_dir: str, source_key: str = "ni_listing") -> DataFrame:
-    """Mart processes of a listing source: the latest fetched row per key."""
-    p = _mart(spark, base_dir).processes.where(F.col("source_key") == source_key)
-    return p.select("process_id", "source_record_id", "process_status", "source_status", "publication_date",
-                    "closing_date", "buyer_name")
-
-
 def listing_processes(spark: SparkSession, base_dir: str, source_key: str = "ni_listing") -> DataFrame:
     """One process per listing key with its summary item."""
     m = _mart(spark, base_dir)
@@ -582,7 +547,7 @@ def normalise_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- ledger ----------------------------------------------------------------------------------
 
 
-def _latest_flag(h: DataFrame) -> Column:
+def latest_flag(h: DataFrame) -> Column:
     w = Window.partitionBy("source", "period").orderBy(F.desc("started_at"), F.desc("run_id"))
     return F.row_number().over(w) == 1
 
@@ -593,7 +558,7 @@ def run_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return h.select(
         "run_id", "source", "period", "status",
         (F.unix_seconds("finished_at") - F.unix_seconds("started_at")).alias("duration_seconds"),
-        "error_message", _latest_flag(h).alias("is_latest"))
+        "error_message", latest_flag(h).alias("is_latest"))
 
 
 # Reference SQL of `run_ledger` over the landed tables (DuckDB dialect).
@@ -667,53 +632,6 @@ LEFT JOIN mart ON mart.run_id = l.run_id
 """
 
 
-def restart_interrupted_run(spark: SparkSession, base_dir: str, mart: str | None = None) -> DataFrame:
-    """(source, period) pairs whose latest run is RUNNING or ERROR and that
-    never succeeded. Runs that never ended are closed as ERROR, and the pairs
-    are loaded again, a run each, into the lasting mart in folder `mart`, by
-    default one that goes when the application ends. Where no landed table
-    belongs to a source, its new runs end as ERROR."""
-    from tendermart.plans.inputs import catalog_rows
-    from tendermart.plans.loads import LastingMart, NothingLanded
-    from tendermart.storage import Workspace
-    h = read_table(spark, base_dir, "run_history")
-    latest = h.withColumn("_l", _latest_flag(h)).where("_l")
-    ok = h.where(F.col("status") == "SUCCESS").select("source", "period").distinct()
-    pairs = latest.where(F.col("status").isin("RUNNING", "ERROR")).join(ok, ["source", "period"], "left_anti").select(
-        "source", "period", F.col("run_id").alias("latest_run_id"), F.col("status").alias("latest_status"))
-    months: dict[str, list[str]] = {}
-    for pair in pairs.orderBy("source", "period").collect():
-        months.setdefault(pair.source, []).append(pair.period)
-    target = LastingMart(spark, mart or Workspace(spark, "restart").path)
-    target.close_interrupted(h)
-    sources = catalog_rows(spark, base_dir)
-    ocds_source = next((s["source_key"] for s in sources if s["shape"] == "ocds"), None)
-    for source in sources:
-        periods = months.get(source["source_key"], [])
-        # A snapshot of current listings is a load of its own.
-        for load in [[p] for p in periods] if source["mode"] == "current" else [periods] if periods else []:
-            try:
-                target.load(base_dir, source["source_key"], load, ocds_source=ocds_source)
-            except NothingLanded:
-                pass  # the ledger says so
-    return pairs
-
-
-# Reference SQL of `restart_interrupted_run` (DuckDB dialect).
-RESTART_INTERRUPTED_RUN_SQL = """
-WITH latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY source, period ORDER BY started_at DESC, run_id DESC) AS r
-    FROM run_history) WHERE r = 1
-)
-SELECT l.source, l.period, l.run_id AS latest_run_id, l.status AS latest_status
-FROM latest l
-WHERE l.status IN ('RUNNING', 'ERROR')
-  AND NOT EXISTS (SELECT 1 FROM run_history h
-                  WHERE h.source = l.source AND h.period = l.period AND h.status = 'SUCCESS')
-"""
-
-
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Award lines and records landed in a package later than their own month."""
     utc(spark)

@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         .appName("tendermart-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")  # all tests share this one process
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))

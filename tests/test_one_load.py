@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tendermart.operators.quality import award_issues
-from tendermart.plans import reports
+from tendermart.plans import reports, runs
 from tendermart.plans.landing import stage_candidates
 from tendermart.plans.warehouse import mart_for
 from tendermart.sources.listings import page_rows
@@ -23,7 +23,7 @@ def test_mart_keeps_the_awards_of_all_periods(spark):
     wanted = {line for line in clean if line[0]}
     found = mart_for(spark, base).awards.where(F.col("source_key") == "cr_awards").count()
     assert found == len(wanted)
-    counts = {r.source_record_id: r.award_count for r in reports.load_relational_period(spark, base).collect()}
+    counts = {r.source_record_id: r.award_count for r in runs.load_relational_period(spark, base).collect()}
     assert counts == {key: sum(line[0] == key for line in wanted) for key in {line[0] for line in wanted}}
 
 
