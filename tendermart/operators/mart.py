@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.operators.common import Canonical
+from tendermart.storage import Folder
 
 
 def winning_runs(processes: DataFrame) -> DataFrame:
@@ -61,9 +62,12 @@ def replace_children(canon: Canonical, wins: DataFrame) -> tuple[DataFrame, Data
     return items, awards, award_items
 
 
-def latest_candidates(canon: Canonical) -> Canonical:
-    """Each process's winning candidate only, with its children."""
+def latest_candidates(canon: Canonical, workspace: Folder | None = None) -> Canonical:
+    """Each process's winning candidate only, with its children. With a workspace, the winners are
+    worked out once and not anew for each kind of child."""
     wins = winning_runs(canon.processes)
+    if workspace is not None:
+        wins = workspace.write("winners", wins)
     return Canonical(**{part.name: in_winning_run(getattr(canon, part.name), wins) for part in fields(canon)})
 
 

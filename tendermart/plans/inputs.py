@@ -97,4 +97,4 @@ def all_sources(spark: SparkSession, base_dir: str, run_period: str | None = Non
     ocds = [r["source_key"] for r in rows if r["shape"] == "ocds"]
     parts = [source_canonical(spark, base_dir, r, ocds[0] if ocds else None, run_period, ws, monthly) for r in rows]
     canon = union_all([p for p in parts if p is not None])
-    return canon if monthly else latest_candidates(canon)
+    return canon if monthly else latest_candidates(canon, ws)
