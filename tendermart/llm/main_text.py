@@ -29,6 +29,8 @@ ARTICLE_TAGS = ("article", "main")
 
 # Elements whose text is no text of the page.
 HIDDEN = frozenset("script style template noscript svg math iframe object select button textarea head title".split())
+# Elements that can stand in a head; any other one ends it, since its end tag may be left out.
+HEAD_TAGS = frozenset("base head html link meta noscript script style template title".split())
 # Elements that are not part of an article, and names in class, id or role that say so: such
 # a word alone, or with words that only add its place or shape. `has-sidebar` is no sidebar.
 ASIDE_TAGS = frozenset("nav footer aside form dialog menu".split())
@@ -139,6 +141,8 @@ class PageTokens(HTMLParser):
                 element.parent is not None and element.parent.aside)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self._end_head()
         if tag in HIDDEN:
             self._hidden.append(tag)
         if tag == "body":
@@ -166,7 +170,13 @@ class PageTokens(HTMLParser):
                 del self._open[place:]
                 break
 
+    def _end_head(self) -> None:
+        if self._hidden[-1:] == ["head"]:
+            self._hidden.pop()
+
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         if not self._hidden:
             self._text.append(data)
 

@@ -11,6 +11,7 @@ classifier that decides on the loose ones.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +51,46 @@ GAZETTEER = {
 CONTEXT = 24
 LABELERS = ("rule", "shape", "gazetteer", "isolated", "plain")
 EM_ROUNDS = 40
+# A scan cuts its array into blocks, and these into smaller ones. Adding to an array copies it and
+# cutting one goes through it, so neither may be done very often on a long one.
+SCAN_BLOCKS = (4096, 64)
+# A candidate span with the votes on it.
+SPAN = "struct<start:int,kind:int,end:int,loose:boolean,votes:array<int>,size:int>"
 # Size classes of spans, four code points wide.
 SIZES = 8
 
 
+def _scan(items: Column, first: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Go through an array with a number at hand: `step(number, item)` gives the next number and what
+    comes out for the item, of the SQL type `kind`."""
+    def state(number: Column, found: Column) -> Column:
+        return F.struct(number.alias("number"), found.alias("found"))
+
+    def bound(column: Column, use: Callable[[Column], Column]) -> Column:
+        """`use(column)`, with the column worked out once, however often it is used."""
+        return F.transform(F.array(column), use)[0]
+
+    def through(number: Column, items: Column, blocks: tuple[int, ...]) -> Column:
+        if not blocks:
+            def add(before: Column, item: Column) -> Column:
+                after, found = step(before["number"], item)
+                return state(after, F.array_append(before["found"], found))
+
+            return F.aggregate(items, state(number, F.array().cast(f"array<{kind}>")), add)
+
+        def add_part(before: Column, part: Column) -> Column:
+            return bound(through(before["number"], part, blocks[1:]),
+                         lambda done: state(done["number"], F.array_append(before["found"], done["found"])))
+
+        parts = bound(items, lambda items: F.transform(
+            F.sequence(F.lit(0), F.floor(F.size(items) / blocks[0])),
+            lambda i: F.slice(items, (i * blocks[0] + 1).cast("int"), F.lit(blocks[0]))))
+        done = F.aggregate(parts, state(number, F.array().cast(f"array<array<{kind}>>")), add_part)
+        return bound(done, lambda done: state(done["number"], F.flatten(done["found"])))
+
+    return through(first, items, SCAN_BLOCKS)["found"]
+
+
 def _matches(text: Column, pattern: str, loose: bool) -> Column:
     """Spans (start, end, value, before, after) of all matches, left to right."""
     gaps, values = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -62,16 +99,32 @@ def _matches(text: Column, pattern: str, loose: bool) -> Column:
                        lambda gap, span: F.struct(F.length(gap).alias("skip"), F.length(span["value"]).alias("take"),
                                                   span["value"].alias("value"), span["after"].alias("after"),
                                                   F.right(gap, F.lit(CONTEXT)).alias("before")))
-    start = F.struct(F.lit(0).alias("at"), F.lit([]).cast(
-        "array<struct<start:int,end:int,value:string,before:string,after:string,loose:boolean>>").alias("spans"))
 
-    def add(state: Column, part: Column) -> Column:
-        begin = state["at"] + part["skip"]
-        span = F.struct(begin.alias("start"), (begin + part["take"]).alias("end"), part["value"].alias("value"),
-                        part["before"].alias("before"), part["after"].alias("after"), F.lit(loose).alias("loose"))
-        return F.struct((begin + part["take"]).alias("at"), F.array_append(state["spans"], span).alias("spans"))
+    def place(at: Column, part: Column) -> tuple[Column, Column]:
+        begin, end = at + part["skip"], at + part["skip"] + part["take"]
+        return end, F.struct(begin.alias("start"), end.alias("end"), part["value"].alias("value"),
+                             part["before"].alias("before"), part["after"].alias("after"), F.lit(loose).alias("loose"))
+
+    return _scan(parts, F.lit(0), place, "struct<start:int,end:int,value:string,before:string,after:string,loose:boolean>")
+
+
+def _loose_apart(strict: Column, loose: Column) -> Column:
+    """The loose spans that overlap no strict one. One scan looks at strict spans that start before
+    each loose one, another from the end at those that start after it."""
+    kind = f"struct<span:{SPAN},hit:boolean>"
+
+    def forward(reached: Column, span: Column) -> tuple[Column, Column]:
+        return (F.when(span["loose"], reached).otherwise(F.greatest(reached, span["end"])),
+                F.struct(span.alias("span"), (reached > span["start"]).alias("hit")))
+
+    def backward(begun: Column, item: Column) -> tuple[Column, Column]:
+        span = item["span"]
+        return (F.when(span["loose"], begun).otherwise(F.least(begun, span["start"])),
+                F.struct(span.alias("span"), (item["hit"] | (begun < span["end"])).alias("hit")))
 
-    return F.aggregate(parts, start, add, lambda state: state["spans"])
+    seen = _scan(F.array_sort(F.concat(strict, loose)), F.lit(0), forward, kind)
+    seen = _scan(F.reverse(seen), F.lit((1 << 31) - 1), backward, kind)
+    return F.transform(F.filter(seen, lambda item: item["span"]["loose"] & ~item["hit"]), lambda item: item["span"])
 
 
 def _luhn(value: Column) -> Column:
@@ -114,7 +167,7 @@ def _describe(number: int, kind: str, span: Column) -> Column:
 
 def _proposed(value: Column, number: int, kind: str) -> tuple[Column, Column]:
     """The strict and the loose spans of one kind."""
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,loose:boolean,votes:array<int>,size:int>>")
+    none = F.array().cast(f"array<{SPAN}>")
     ruled = F.filter(_matches(value, STRICT[kind], False), lambda span: _holds_rule(kind, span["value"]))
     strict, loose = (F.transform(spans, lambda span: _describe(number, kind, span))
                      for spans in (ruled, _matches(value, LOOSE[kind], True)))
@@ -127,8 +180,8 @@ def with_candidates(df: DataFrame, text: str = "text", out: str = "spans") -> Da
     span that overlaps a strict one is left out; null and empty texts have none."""
     value = F.coalesce(F.col(text), F.lit(""))
     strict, loose = zip(*(_proposed(value, number, kind) for number, kind in enumerate(KINDS)))
-    apart = F.filter("_loose", lambda span: ~F.exists(
-        "_strict", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"])))
+    apart = F.when((F.size("_strict") == 0) | (F.size("_loose") == 0), F.col("_loose")).otherwise(
+        _loose_apart(F.col("_strict"), F.col("_loose")))
     return (df.withColumns({"_strict": F.concat(*strict), "_loose": F.concat(*loose)})
             .withColumn(out, F.array_sort(F.concat("_strict", apart))).drop("_strict", "_loose"))
 

@@ -160,3 +160,22 @@ def test_main_text_of_marked_articles(spark):
         article = re.search(r"<article>(.*?)</article>", row.html, re.S)[1]
         blocks = (" ".join(html.unescape(tags.sub("", part)).split()) for part in re.split(r"</?(?:p|h1)>", article))
         assert row.text == "\n".join(filter(None, blocks))
+
+
+def test_pages_without_head_and_body_tags_keep_their_text():
+    words = "A page may leave out the end of its head and the start of its body. " * 5
+    for html in (f"<head><title>T</title><p>{words}</p>", f"<head><meta charset=utf-8><title>T</title>{words}<br>", f"<title>T</title><p>{words}"):
+        blocks = main_text.PageTokens().read(html)
+        assert [block.text for block in blocks if block.text] == [" ".join(words.split())]
+
+
+def test_loose_spans_that_overlap_strict_ones_go(spark):
+    pick = random.Random(13)
+    def spans(loose: bool) -> list[tuple]:
+        starts = [pick.randrange(3000) for _ in range(pick.choice([1, 5, 150]))]
+        return [(start, pick.randrange(4), start + pick.randrange(1, 25), loose, [1, 0], 1) for start in starts]
+    rows = [(i, spans(False), spans(True)) for i in range(40)]
+    df = spark.createDataFrame(rows, f"i long, strict array<{personal_data.SPAN}>, loose array<{personal_data.SPAN}>")
+    found = df.select("i", personal_data._loose_apart(F.col("strict"), F.col("loose")).alias("apart")).collect()
+    for (_, strict, loose), row in zip(rows, sorted(found)):
+        assert sorted(map(tuple, row.apart)) == sorted(x for x in loose if not any(s[0] < x[2] and x[0] < s[2] for s in strict))
