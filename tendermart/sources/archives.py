@@ -91,7 +91,7 @@ def check_dataset_files(members: DataFrame, catalog: DataFrame) -> DataFrame:
     `status` is OK, INVALID_ARCHIVE, MISSING_FILES (no folder holds any
     required name, or some name is in no folder), SPLIT_DIRECTORIES (every
     name exists, but no single folder holds them all) or, for a pattern
-    such as `*.json`, MULTIPLE_FILES when the chosen folder holds more than
+    such as `*.json`, MULTIPLE_FILES when all folders together hold more than
     one match. Names compare exactly; a required name may be a `*.ext`
     pattern, matched case-insensitively on the extension."""
     req = catalog.select("source_key", F.explode("required_files").alias("required"))
@@ -105,18 +105,19 @@ def check_dataset_files(members: DataFrame, catalog: DataFrame) -> DataFrame:
     hits = need.join(files, "archive").where(match).groupBy("archive", "directory", "required").agg(
         F.count(F.lit(1)).alias("matches"))
     n_required = req.groupBy("source_key").agg(F.count(F.lit(1)).alias("n_required"))
-    per_dir = hits.groupBy("archive", "directory").agg(
-        F.count(F.lit(1)).alias("found"), F.max("matches").alias("max_matches"))
+    per_dir = hits.groupBy("archive", "directory").agg(F.count(F.lit(1)).alias("found"))
+    several = hits.where(is_pattern).groupBy("archive", "required").agg(F.sum("matches").alias("matches")).groupBy(
+        "archive").agg(F.max("matches").alias("max_matches"))
     full = per_dir.join(arch.select("archive", "source_key"), "archive").join(n_required, "source_key").where(
         F.col("found") == F.col("n_required"))
     depth = F.when(F.col("directory") == "", 0).otherwise(F.size(F.split("directory", "/")))
     w = Window.partitionBy("archive").orderBy(depth, "directory")
     chosen = full.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
-        "archive", F.col("directory").alias("dataset_dir"), "max_matches")
+        "archive", F.col("directory").alias("dataset_dir"))
     anywhere = hits.select("archive", "required").distinct()
     missing = need.join(anywhere, ["archive", "required"], "left_anti").groupBy("archive").agg(
         F.array_sort(F.collect_list("required")).alias("missing_files"))
-    out = arch.join(chosen, "archive", "left").join(missing, "archive", "left")
+    out = arch.join(chosen, "archive", "left").join(missing, "archive", "left").join(several, "archive", "left")
     status = (
         F.when(F.col("error").isNotNull(), F.lit("INVALID_ARCHIVE"))
         .when(F.col("missing_files").isNotNull(), F.lit("MISSING_FILES"))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import duckdb
 import pytest
 
 from tendermart.plans import landing
+from tendermart.sources.archives import check_dataset_files
+from tendermart.sources.listings import page_rows
 from tendermart.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -92,3 +95,25 @@ def test_raw_payloads_round_trip_to_the_source_rows(spark, folder):
     for r in rows:
         got[json.dumps(json.loads(r.payload), sort_keys=True)] += 1
     assert got == want
+
+
+def test_every_raw_row_is_counted(spark):
+    base = data_dir("odd")
+    found = {}
+    for r in landing.layer_row_counts(spark, base).where("layer_name = 'raw'").collect():
+        rows, kept = found.get(r.table_name, (0, 0))
+        found[r.table_name] = (rows + r.rows_found, kept + r.rows_kept)
+    for table in ("award_lines", "notices"):
+        keys = [key for key, in duckdb.sql(f"SELECT nro_sicop FROM '{base}/{table}.parquet'").fetchall()]
+        assert found[table] == (len(keys), sum(bool((key or "").strip()) for key in keys))
+    pages = duckdb.sql(f"SELECT html FROM '{base}/listing_pages.parquet'").fetchall()
+    assert found["listing_rows"][0] == sum(len(page_rows(html)) for html, in pages)
+
+
+def test_json_files_are_counted_over_all_folders(spark):
+    members = [("a", "x", "1.json"), ("a", "y", "2.JSON"), ("b", "", "1.json"), ("c", "", "1.txt")]
+    members = spark.createDataFrame([(archive, "gt", "202401", None, False, *file) for archive, *file in members],
+                                    "archive string, source_key string, period string, error string, is_dir boolean, directory string, name string")
+    catalog = spark.createDataFrame([("gt", ["*.json"])], "source_key string, required_files array<string>")
+    assert {r.archive: r.status for r in check_dataset_files(members, catalog).collect()} == {
+        "a": "MULTIPLE_FILES", "b": "OK", "c": "MISSING_FILES"}
