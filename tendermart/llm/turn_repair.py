@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendermart.llm.turn_costs import CUT, END, INITIALS, ROLES, SOUND, SYSTEM, THEN, UNUSABLE, USER, segment_map, tables, trace
+from tendermart.llm.turn_costs import CUT, INITIALS, ROLES, SOUND, SYSTEM, THEN, UNUSABLE, USER, segment_map, tables, trace
 from tendermart.storage import Workspace
 
 SEGMENT_TURNS = 10_000
