@@ -9,8 +9,9 @@ from tendermart.storage import Workspace
 
 
 def exact_medians(df: DataFrame, group_cols: list[str], value_col: str, workspace: Workspace) -> DataFrame:
-    """(group_cols, median, size): the middle value of each group as a double, for an even number of values
-    the mean of the middle two. Null values don't count; a group without others has no row.
+    """(group_cols, median, size, low, high): the middle value of each group as a double, for an even number of
+    values the mean of the middle two, which are `low` and `high` as they stand. Null values don't count; a group
+    without others has no row.
 
     Equal values are counted first. Distinct ones are put in order by ranges, so a large group spans
     many tasks, and the counts of the ranges before give each value its place in the group."""
@@ -31,6 +32,7 @@ def exact_medians(df: DataFrame, group_cols: list[str], value_col: str, workspac
     upto = Window.partitionBy(*group_cols, "_part").orderBy("_value")
     placed = placed.withColumn("_last", F.col("_before") + F.sum("_times").over(upto))
     holds = [(F.col("_last") - F.col("_times") < place) & (place <= F.col("_last")) for place in middle]
-    value = F.col("_value").cast("double")
+    low, high = (F.max(F.when(hold, F.col("_value"))) for hold in holds)
     return placed.where(holds[0] | holds[1]).groupBy(*group_cols).agg(
-        ((F.max(F.when(holds[0], value)) + F.max(F.when(holds[1], value))) / 2).alias("median"), F.first("_size").alias("size"))
+        ((low.cast("double") + high.cast("double")) / 2).alias("median"), F.first("_size").alias("size"),
+        low.alias("low"), high.alias("high"))
