@@ -14,6 +14,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tendermart.functions.columns import parse_amount
 from tendermart.functions.periods import PeriodError, parse_period_expression
 from tendermart.operators.numbering import gapless_numbers
 from tendermart.plans import jobs
@@ -164,3 +165,9 @@ def test_amounts_parse_exactly(spark):
         if ok and want is None:
             continue
         assert r.amount == want, (r.dataset, r.raw_text, r.amount)
+
+
+def test_amounts_that_are_no_numbers_are_null(spark):
+    texts = [("1,234.5",), ("12x",), ("",), (None,), ("1e3",), ("-.5",), ("9" * 40,)]
+    found = spark.createDataFrame(texts, "t string").select(parse_amount("t").alias("a")).collect()
+    assert [None if r.a is None else float(r.a) for r in found] == [1234.5, None, None, None, None, -0.5, None]

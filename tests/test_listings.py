@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tendermart.operators.listing import listing_rows_parsed
 from tendermart.sources.listings import extract_listing_rows
@@ -217,3 +218,14 @@ def test_mapped_status_uses_the_source_map(spark):
     for r in mapped_status_job(spark, base).collect():
         key = r.source_status.strip().lower() if r.source_status and r.source_status.strip() else None
         assert r.process_status == (table.get(key) if key is not None else None), r
+
+
+def test_labels_are_searched_once_per_listing_row(spark):
+    rows = spark.range(3).select(F.col("id").alias("page_id"), F.lit(1).alias("row_index"), F.col("id").cast("string").alias("heading_text"),
+                                 F.concat(F.lit("Estado: "), F.col("id").cast("string")).alias("detail_text"))
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        plan = listing_rows_parsed(rows)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("digo SIGAF|") == 2  # one search for the labels, one for the texts between them
