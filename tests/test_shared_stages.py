@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 from tendermart.model import RELATIONAL_DATASETS
 from tendermart.operators.common import Canonical
 from tendermart.operators.mart import latest_of_sources
 from tendermart.operators.relational import normalise_relational, prepare_lines
+from tendermart.plans.warehouse import materialise_canonical
 from tendermart.sources.releases import parse_records, usable_releases
 from tendermart.storage import Workspace
 
@@ -51,3 +54,15 @@ def test_parsed_records_are_kept_without_their_text(spark):
     kept = usable_releases(parse_records(rows))
     assert "record" not in kept.columns
     assert [(r.row_pos, r.record_id) for r in kept.collect()] == [(1, "x")]
+
+
+def test_stages_that_do_not_need_each_other_are_written_side_by_side(spark):
+    together = Barrier(3)
+
+    class Meeting:
+        def write(self, name, df):
+            together.wait(timeout=20)  # an error unless all three are being written
+            return df
+
+    canon = materialise_canonical(Meeting(), _source(spark, "once", [("a1", "a", "202401")]))
+    assert canon.processes.first().cand_id == "a1"
