@@ -14,7 +14,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tendermart.functions.columns import parse_amount
+from tendermart.functions.columns import parse_amount, parse_relational_time
 from tendermart.functions.periods import PeriodError, parse_period_expression
 from tendermart.operators.numbering import gapless_numbers
 from tendermart.plans import jobs
@@ -57,6 +57,16 @@ def test_relational_times_match_python_rules(spark, folder):
         assert got == want, (r.raw_text, r.parsed)
 
 
+def test_relational_times_are_read_without_a_pattern(spark):
+    texts = ["2024-02-29 1:2:3.1234567", "2023-02-29", " 9/1/2024 ", "2024-1-9", "2024-01-09T00:00:00", "2024-01", "2024-01-09 24:0:0"]
+    rows = spark.createDataFrame([(text,) for text in texts], "t string").select("t", parse_relational_time("t").alias("time"))
+    assert {r.t: r.time and r.time.isoformat() for r in rows.withColumn("time", F.to_timestamp_ntz("time")).collect()} == {
+        **dict.fromkeys(texts), "2024-02-29 1:2:3.1234567": "2024-02-29T01:02:03.123456",
+        " 9/1/2024 ": "2024-01-09T00:00:00", "2024-1-9": "2024-01-09T00:00:00"}
+    # A pattern makes Spark build a Java formatter's result for each text, which takes most of the time.
+    assert "yyyy" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_stable_ids_are_prefixed_sha256(spark, folder):
     base = data_dir(folder)
