@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from threading import Barrier
 
+import pyarrow.dataset as ds
+from pyspark.sql import functions as F
+
 from tendermart.model import RELATIONAL_DATASETS
 from tendermart.operators.common import Canonical
 from tendermart.operators.mart import latest_of_sources
 from tendermart.operators.relational import normalise_relational, prepare_lines
 from tendermart.plans.warehouse import materialise_canonical
 from tendermart.sources.releases import parse_records, usable_releases
-from tendermart.storage import Workspace
+from tendermart.storage import PLAIN_VALUES, Workspace
 
 
 def _source(spark, key: str, rows: list[tuple[str, str, str]]) -> Canonical:
@@ -66,3 +70,10 @@ def test_stages_that_do_not_need_each_other_are_written_side_by_side(spark):
 
     canon = materialise_canonical(Meeting(), _source(spark, "once", [("a1", "a", "202401")]))
     assert canon.processes.first().cand_id == "a1"
+
+
+def test_tables_of_plain_values_are_written_without_extremes(spark):
+    folder = Workspace(spark, "test", PLAIN_VALUES)
+    assert folder.write("names", spark.range(3).select(F.col("id").cast("string").alias("name"))).count() == 3
+    files = ds.dataset(os.path.join(folder.path.removeprefix("file:"), "names")).get_fragments()
+    assert not any(file.metadata.row_group(i).column(0).is_stats_set for file in files for i in range(file.metadata.num_row_groups))
