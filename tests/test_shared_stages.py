@@ -6,9 +6,11 @@ import os
 from threading import Barrier
 
 import pyarrow.dataset as ds
+import pytest
 from pyspark.sql import functions as F
 
 from tendermart.model import RELATIONAL_DATASETS
+from tendermart.operators import mart
 from tendermart.operators.common import Canonical
 from tendermart.operators.mart import latest_of_sources
 from tendermart.operators.relational import normalise_relational, prepare_lines
@@ -77,3 +79,16 @@ def test_tables_of_plain_values_are_written_without_extremes(spark):
     assert folder.write("names", spark.range(3).select(F.col("id").cast("string").alias("name"))).count() == 3
     files = ds.dataset(os.path.join(folder.path.removeprefix("file:"), "names")).get_fragments()
     assert not any(file.metadata.row_group(i).column(0).is_stats_set for file in files for i in range(file.metadata.num_row_groups))
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_only_rows_whose_id_repeats_are_moved(spark, monkeypatch, few):
+    monkeypatch.setattr(mart, "FEW_IDS", few)
+    rows = Workspace(spark, "test").write("awards", spark.createDataFrame(
+        [(1, 1, "a", "old"), (1, 2, "a", "last"), (0, 9, "a", "older"), (1, 1, "b", "only")],
+        "_cord long, award_pos long, award_id string, title string"))
+    found = mart.last_of_written(rows, "award_id", "award_pos")
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 1, 2, "last"), ("b", 1, 1, "only")]
+    single = mart.last_of_written(rows.where("title LIKE 'o%y'"), "award_id", "award_pos")
+    assert [r.title for r in single.collect()] == ["only"]
+    assert "Exchange" not in single._jdf.queryExecution().executedPlan().toString()
