@@ -13,6 +13,7 @@ from tendermart.model import RELATIONAL_DATASETS
 from tendermart.operators import mart
 from tendermart.operators.common import Canonical
 from tendermart.operators.mart import latest_of_sources
+from tendermart.operators.ocds import buyers_array
 from tendermart.operators.relational import normalise_relational, prepare_lines
 from tendermart.plans.warehouse import materialise_canonical
 from tendermart.sources.releases import parse_records, usable_releases
@@ -92,3 +93,12 @@ def test_only_rows_whose_id_repeats_are_moved(spark, monkeypatch, few):
     single = mart.last_of_written(rows.where("title LIKE 'o%y'"), "award_id", "award_pos")
     assert [r.title for r in single.collect()] == ["only"]
     assert "Exchange" not in single._jdf.queryExecution().executedPlan().toString()
+
+
+def test_buyers_of_a_release_are_gathered_once(spark):
+    record = ('{"ocid": "x", "buyer": {"id": "1", "name": "Town"}, "parties": [{"id": "1", "name": "Town", "roles": ["buyer"]}, '
+              '{"id": "2", "name": "Port", "roles": ["procuringEntity"]}, {"id": "3", "name": "Shop", "roles": ["supplier"]}]}')
+    rows = spark.createDataFrame([(1, "202401", record)], "row_pos long, period string, record string")
+    found = usable_releases(parse_records(rows)).select(buyers_array(F.col("release")).alias("buyers"))
+    assert [b.name for b in found.first().buyers] == ["Town", "Port"]
+    assert found._jdf.queryExecution().analyzed().toString().count("procuringentity") == 1
