@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tendermart.model import RELATIONAL_DATASETS
 from tendermart.operators import mart
 from tendermart.operators.common import Canonical
+from tendermart.operators.entities import supplier_mentions
 from tendermart.operators.mart import latest_of_sources
 from tendermart.operators.ocds import buyers_array
 from tendermart.operators.relational import normalise_relational, prepare_lines
@@ -95,6 +96,17 @@ def test_only_rows_whose_id_repeats_are_moved(spark, monkeypatch, few):
     assert "Exchange" not in single._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_names_that_need_composing_pass_through_python(spark):
+    names = {1: "  Jose\u0301  Mora ", 2: "Ana \u00d1 ", 3: None}  # made up for the test
+    rows = spark.createDataFrame([("CR", "x", "202401", 1, at, 0, "7", None, name) for at, name in names.items()], (
+        "country_code string, source_system string, period string, _cord long, award_pos long, supplier_pos int, "
+        "supplier_tax_id string, supplier_id_source string, supplier_name string"))
+    found = supplier_mentions(rows)
+    assert {r.award_pos: r.name_normalised for r in found.collect()} == {1: "Jos\u00e9 Mora", 2: "Ana \u00d1", 3: None}
+    plain, composed = found._jdf.queryExecution().optimizedPlan().toString().split("\n+- ")
+    assert "ArrowEvalPython" not in plain and "ArrowEvalPython" in composed
+
+
 def test_buyers_of_a_release_are_gathered_once(spark):
     record = ('{"ocid": "x", "buyer": {"id": "1", "name": "Town"}, "parties": [{"id": "1", "name": "Town", "roles": ["buyer"]}, '
               '{"id": "2", "name": "Port", "roles": ["procuringEntity"]}, {"id": "3", "name": "Shop", "roles": ["supplier"]}]}')
